@@ -56,6 +56,13 @@ def _ascending_terms(df: DataFrame, term: By) -> list[Column]:
     return [null_rank, value]
 
 
+def _aggregate_orderable(df: DataFrame, term: By) -> bool:
+    dtype = df.schema[term.column].dataType
+    return not term.desc or isinstance(
+        dtype, T.TimestampType | T.TimestampNTZType | T.DateType | T.NumericType | T.BooleanType
+    )
+
+
 def ordering_struct(df: DataFrame, order: Sequence[By]) -> Column:
     terms = [t for o in order for t in _ascending_terms(df, o)]
     return F.struct(*[t.alias(f"_o{i}") for i, t in enumerate(terms)])
@@ -79,8 +86,13 @@ def top_row(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFram
     Planned as an aggregate over (ordering, row) structs, so it combines
     map-side and tolerates hot keys.  Rows equal in every ordering column are
     broken by the remaining columns, which makes the result deterministic.
+    A descending order on text cannot be folded into that struct; such keys
+    fall back to a row-number window (meant for per-entity partitions).
     """
     payload = [c for c in df.columns]
+    if not all(_aggregate_orderable(df, o) for o in order):
+        rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*_window_order(order), *[F.col(c) for c in payload]))
+        return df.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn")
     packed = F.struct(
         ordering_struct(df, order).alias("o"),
         F.struct(*[F.col(c) for c in payload if c not in keys]).alias("r"),

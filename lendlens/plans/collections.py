@@ -73,12 +73,12 @@ def status_category(status: str | Column = "status") -> Column:
 def call_day_expr() -> Column:
     d, t = F.trim(F.col("call_date")), F.trim(F.col("call_time"))
     parsed = (
-        F.when(d.rlike(_ISO_DATE), F.try_to_date(d, F.lit("yyyy-MM-dd")))
-        .when(d.rlike(_DMY_DATE), F.try_to_date(d, F.lit("dd/MM/yyyy")))
-        .when(d.rlike(_FULL_TS), F.try_to_date(F.substring(d, 1, 10), F.lit("yyyy-MM-dd")))
+        F.when(d.rlike(_ISO_DATE), F.try_to_date(d, "yyyy-MM-dd"))
+        .when(d.rlike(_DMY_DATE), F.try_to_date(d, "dd/MM/yyyy"))
+        .when(d.rlike(_FULL_TS), F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd"))
     )
     from_time = F.when(
-        F.coalesce(d, F.lit("")) == "", F.when(t.rlike(_FULL_TS), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+        F.coalesce(d, F.lit("")) == "", F.when(t.rlike(_FULL_TS), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
     )
     return F.coalesce(parsed, from_time)
 
@@ -96,7 +96,11 @@ def call_ts_expr(call_day: Column) -> Column:
 
 def call_detail_clean(calls: DataFrame) -> DataFrame:
     """Distinct vendor call rows with loan key, repaired call day and time, outcome group and flags."""
-    distinct = calls.distinct()
+    return clean_call_rows(calls.distinct())
+
+
+def clean_call_rows(distinct: DataFrame) -> DataFrame:
+    """Row-wise cleaning of vendor call rows (no deduplication; streams dedupe within their watermark)."""
     day = call_day_expr()
     campaign = F.coalesce(F.col("campaign_name"), F.lit(""))
     predictive = F.coalesce(F.col("remark").startswith("Predictive"), F.lit(False))

@@ -363,8 +363,14 @@ EVENT_PROPERTY_KEYS = [
 def event_props_flatten(events: DataFrame) -> DataFrame:
     """Typed columns from each distinct event's key-value property list (first occurrence of a key wins)."""
     rows = events.distinct()
-    cols = [F.get(F.filter("event_props", lambda p, k=key: p["key"] == F.lit(k)), 0)["value"][member].alias(key)
-            for key, member in EVENT_PROPERTY_KEYS]
+
+    def first_value(key: str, member: str) -> Column:
+        def matches(p: Column) -> Column:
+            return p["key"] == F.lit(key)
+
+        return F.get(F.filter("event_props", matches), 0)["value"][member]
+
+    cols = [first_value(key, member).alias(key) for key, member in EVENT_PROPERTY_KEYS]
     return rows.select("event_time", "customer_id", "event_name", "session_id",
                        F.size("event_props").cast("bigint").alias("prop_count"), *cols)
 
