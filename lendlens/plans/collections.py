@@ -49,16 +49,21 @@ _DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _FULL_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Call segments of the feature table: prefix and membership test on a cleaned call.
-SEGMENTS = {
-    "pred": F.col("is_predictive"),
-    "manual": ~F.col("is_predictive"),
-    "rpc": F.col("is_rpc"),
-    "tpc": F.col("is_tpc"),
-    "main": F.col("phone_type") == "Main Phone",
-    "emergency": F.col("phone_type") == "Emergency Contact",
-    "office": F.col("phone_type") == "Office",
-}
+# Call segments of the feature table (overlapping): prefix of the feature columns.
+SEGMENTS = ["pred", "manual", "rpc", "tpc", "main", "emergency", "office"]
+
+
+def segment_members() -> dict[str, Column]:
+    """Membership test of each call segment on a cleaned call row."""
+    return {
+        "pred": F.col("is_predictive"),
+        "manual": ~F.col("is_predictive"),
+        "rpc": F.col("is_rpc"),
+        "tpc": F.col("is_tpc"),
+        "main": F.col("phone_type") == "Main Phone",
+        "emergency": F.col("phone_type") == "Emergency Contact",
+        "office": F.col("phone_type") == "Office",
+    }
 
 
 def status_category(status: str | Column = "status") -> Column:
@@ -306,7 +311,7 @@ def call_segment_features(cohort: DataFrame, calls: DataFrame, cutoff_months: in
     c = _cohort_calls(cohort, calls, cutoff_months)
     cat = F.col("status_category")
     per_collector_aggs = []
-    for seg, member in SEGMENTS.items():
+    for seg, member in segment_members().items():
         m = F.coalesce(member, F.lit(False))
         per_collector_aggs.append(count_if(m).alias(f"{seg}_total_calls"))
         per_collector_aggs += [count_if(m & (cat == g)).alias(f"{seg}_{g}") for g in OUTCOME_GROUPS]
@@ -685,7 +690,7 @@ def build_calls_around_closure(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_model_refresh(spark: SparkSession, root: str, store: StageStore | None = None) -> DataFrame:
     """Run the collection study: cohort and feature table written, reports written, a tree fitted and saved."""
-    from .models import save_tree_model, train_decision_tree_model
+    from .models import save_model, train_decision_tree_model
 
     d = LendingData(spark, root)
     store = store or StageStore(spark)
@@ -703,10 +708,8 @@ def collection_model_refresh(spark: SparkSession, root: str, store: StageStore |
     store.replace("collection_recovery_rate", recovery_rate(features, d.vintage))
     store.replace("collection_population_summary", population_summary(features))
     model, _ = train_decision_tree_model(features)
-    save_tree_model(model, f"{store.root}/collection_tree_model")
-    return features.select("deal_reference", "lfs_customer_id", "cohort_month",
-                           F.col("first_due_date").alias("due_date") if "first_due_date" in features.columns else "due_date",
-                           "flag_bad", "pred_total_calls", "manual_total_calls", "rpc_total_calls", "total_notif",
+    save_model(store, "collection_tree_model", model)
+    return features.select("deal_reference", "lfs_customer_id", "cohort_month", "due_date", "flag_bad", "pred_total_calls", "manual_total_calls", "rpc_total_calls", "total_notif",
                            "total_notif_read")
 
 

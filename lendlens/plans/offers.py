@@ -57,7 +57,7 @@ SNAPSHOT_COLUMNS = [
 AGE_TIER_EDGES = [20, 25, 30, 35, 40, 45, 50]
 AGE_TIER_LABELS = ["<21", "21-25", "26-30", "31-35", "36-40", "41-45", "46-50", ">50"]
 
-# Offer limit tiers in rupiah (upper edges inclusive: exactly 10M is 5-10M).
+# Offer limit tier edges in rupiah: 5M opens '5-10M'; exactly 10M and 20M close their tiers.
 LIMIT_TIER_EDGES = [5_000_000, 10_000_000, 20_000_000]
 LIMIT_TIER_LABELS = ["<5M", "5-10M", "10-20M", ">20M"]
 
@@ -313,7 +313,16 @@ def facility_originations(vintage: DataFrame, start: dt.date = REPORT_START) ->
 
 
 def limit_tier(limit: str | Column = "limit_offer") -> Column:
-    return band(limit, LIMIT_TIER_EDGES, LIMIT_TIER_LABELS, right_closed=True, null_label="Unknown")
+    """'<5M' below 5M; 5M up to 10M inclusive is '5-10M'; above 10M up to 20M inclusive '10-20M'; then '>20M'."""
+    x = F.col(limit) if isinstance(limit, str) else limit
+    low, mid, high = LIMIT_TIER_EDGES
+    return (
+        F.when(x.isNull(), F.lit("Unknown"))
+        .when(x < low, F.lit(LIMIT_TIER_LABELS[0]))
+        .when(x <= mid, F.lit(LIMIT_TIER_LABELS[1]))
+        .when(x <= high, F.lit(LIMIT_TIER_LABELS[2]))
+        .otherwise(F.lit(LIMIT_TIER_LABELS[3]))
+    )
 
 
 def takeup_same_month(snapshot: DataFrame, originations: DataFrame, customers: DataFrame) -> DataFrame:

@@ -160,6 +160,16 @@ class StageStore:
             return self.read(name)
         return self.replace(name, build(), fingerprint=fingerprint, **write_opts)
 
+    def new_version_path(self, name: str) -> str:
+        """A fresh folder for a new version of ``name``; call ``mark_current`` once it is complete."""
+        return f"{self.path(name)}/{self._new_version()}"
+
+    def mark_current(self, name: str, version_path: str) -> None:
+        _write_text(self.spark, f"{self.path(name)}/_CURRENT", version_path.rstrip("/").rsplit("/", 1)[-1])
+
+    def current_path(self, name: str) -> str | None:
+        return self._current(name)
+
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as headed CSV (a new version of ``name``) and read it back with its schema."""
         version = self._new_version()
