@@ -639,6 +639,15 @@ def build_reminder_features(spark: SparkSession, root: str) -> DataFrame:
     return reminder_features(_cohort(d), d.notifications)
 
 
+def build_call_segment_features(spark: SparkSession, root: str) -> DataFrame:
+    d = LendingData(spark, root)
+    return call_segment_features(_cohort(d), d.calls)
+
+
+def build_collection_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    return write_stage(spark, "collection_features", _features(LendingData(spark, root)))
+
+
 def build_population_summary(spark: SparkSession, root: str) -> DataFrame:
     return population_summary(_features(LendingData(spark, root)))
 

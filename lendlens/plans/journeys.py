@@ -119,11 +119,13 @@ def journey_stage_events(current: DataFrame, events: DataFrame) -> DataFrame:
     offers = offer_windows(current).where(F.col("customer_id").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "window_end"
     )
-    ev = events.select("event_time", "customer_id", "event_name", "session_id", "device_platform", "event_props",
-                       "ingested_at").distinct().where(F.col("customer_id").isNotNull())
+    event_cols = ["event_time", "customer_id", "event_name", "session_id", "device_platform", "event_props",
+                  "ingested_at"]
+    ev = events.select(*event_cols).where(F.col("customer_id").isNotNull())
+    # Repeated events collapse after the window filter, so only in-window events are shuffled for it.
     joined = ev.join(offers, ["customer_id"], "inner").where(
         F.col("event_time").between(F.col("created_at"), F.col("window_end"))
-    )
+    ).dropDuplicates(["loan_offer_id", *event_cols])
     return joined.select("loan_offer_id", "customer_id", "event_time", "event_name", "session_id",
                          stage_name().alias("stage_name"))
 

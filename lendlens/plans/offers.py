@@ -122,8 +122,9 @@ def offer_active_snapshot(offers: DataFrame, as_of: dt.date = AS_OF, start: dt.d
     """Enabled offers at each month-end and the as-of day, newest per customer (ties kept)."""
     filters = snapshot_filters(offers, as_of, start)
     cond = filters["date"] & filters["enabled"] & filters["customer"] & filters["expiry"] & filters["agreement"]
-    kept = offers.where(cond).distinct()
-    newest = top_ties(kept, ["customer_id", "business_date"], [desc("created_at"), desc("updated_at")])
+    kept = offers.where(cond)
+    # Exact repeats do not change a dense rank, so they are collapsed after ranking, on far fewer rows.
+    newest = top_ties(kept, ["customer_id", "business_date"], [desc("created_at"), desc("updated_at")]).distinct()
     out = with_key_date_and_source(newest.withColumn("limit_offer", offer_limit_column()), utc_date("created_at"))
     return out.select(*SNAPSHOT_COLUMNS)
 

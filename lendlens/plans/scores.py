@@ -580,7 +580,7 @@ def training_set_point_in_time(unified: DataFrame, transactions: DataFrame, even
     txn = transactions.distinct().groupBy("customer_id", month_start("transaction_date").alias("_m")).agg(
         F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum("transaction_amount").alias("txn_amount")
     )
-    sess = events.distinct().where(F.col("customer_id").isNotNull()).groupBy(
+    sess = events.where(F.col("customer_id").isNotNull()).groupBy(
         "customer_id", month_start(utc_date("event_time")).alias("_m")
     ).agg(F.countDistinct("session_id").cast("bigint").alias("sessions"))
     bal = balances.distinct()

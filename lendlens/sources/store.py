@@ -49,6 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{ckpt.rstrip('/')}/lendlens"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder: later passes (model iterations) read the
+    stored rows instead of recomputing the lineage, and a lost executor does not reach back to the sources."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
