@@ -1,0 +1,50 @@
+"""Joins that split hot keys.
+
+When one key holds a large share of a table (one test account owns a tenth of
+all app events; calls per loan are heavily skewed), a plain shuffle join sends
+all of that key's rows to one task.  ``skew_join`` finds such keys with a
+combinable count, spreads only their rows over ``salt_buckets`` salts on the
+large side, and copies only their few rows on the small side once per salt.
+Keys below the threshold keep salt 0, so the rest of the join is unchanged.
+
+The hot-key set holds at most ``1 / hot_share`` keys (each has more than that
+share of the rows), which is the size bound that makes broadcasting it safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(big: DataFrame, keys: Sequence[str], hot_share: float = 0.01) -> DataFrame:
+    """Keys holding more than ``hot_share`` of ``big``'s rows (at most 1 / hot_share of them)."""
+    per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = big.agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        per_key.crossJoin(F.broadcast(total))
+        .where(F.col("_n") > F.col("_total") * F.lit(hot_share))
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+
+
+def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", hot_share: float = 0.01,
+              salt_buckets: int = 32) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``keys`` with hot keys of ``big`` spread over salts.
+
+    ``how`` is 'inner' or 'left' (rows of ``big`` are kept).  Output columns are
+    those of a plain ``big.join(small, keys, how)``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    keys = list(keys)
+    hot = F.broadcast(hot_keys(big, keys, hot_share))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

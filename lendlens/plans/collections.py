@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_diff, month_label, month_start, utc_date
 from ..functions.numbers import band, band_index, count_if, pct, safe_ratio
 from ..functions.text import clean_key, loan_id_from_link
-from ..operators.relational import asc, desc, top_row, unpivot_long
+from ..operators.relational import asc, desc, top_row
+from ..operators.skew import skew_join
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
+from . import stages
 from .common import current_vintage, person_links, write_stage
 from .scores import RISK_BAND_EDGES
 
@@ -223,7 +225,7 @@ def call_detail(vintage: DataFrame, calls: DataFrame, days_after_due: int = 60)
     """Each loan's calls from origination to ``days_after_due`` after the due date, with timing bucket."""
     loans = loan_due_dates(vintage)
     clean = call_detail_clean(calls).where(F.col("call_day").isNotNull())
-    joined = clean.join(loans, ["deal_reference"], "inner").where(
+    joined = skew_join(clean, loans, ["deal_reference"]).where(
         F.col("call_day").between(F.col("start_date"), F.date_add("due_date", days_after_due))
     )
     dfd = day_diff("call_day", "due_date")
@@ -267,7 +269,7 @@ def call_summary(detail: DataFrame) -> DataFrame:
 def _cohort_calls(cohort: DataFrame, calls: DataFrame, cutoff_months: int) -> DataFrame:
     loans = cohort.select("deal_reference", F.col("first_due_date").alias("due_date"))
     clean = call_detail_clean(calls).where(F.col("call_day").isNotNull())
-    return clean.join(loans, ["deal_reference"], "inner").where(
+    return skew_join(clean, loans, ["deal_reference"]).where(
         F.col("call_day") <= F.add_months("due_date", cutoff_months)
     )
 
@@ -608,7 +610,7 @@ def _features(d: LendingData) -> DataFrame:
 
 
 def build_collection_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return write_stage(spark, "collection_cohort", _cohort(LendingData(spark, root)))
+    return write_stage(spark, "collection_cohort", stages.collection_cohort(spark, root))
 
 
 def build_first_payment_label(spark: SparkSession, root: str) -> DataFrame:
@@ -621,75 +623,75 @@ def build_call_detail_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def build_call_detail(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_detail(d.vintage, d.calls)
+    return stages.call_detail(spark, root)
 
 
 def build_call_summary(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_summary(call_detail(d.vintage, d.calls))
+    return call_summary(stages.call_detail(spark, root))
 
 
 def build_call_timing_features(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_timing_features(_cohort(d), d.calls)
+    return call_timing_features(stages.collection_cohort(spark, root), d.calls)
 
 
 def build_reminder_features(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return reminder_features(_cohort(d), d.notifications)
+    return reminder_features(stages.collection_cohort(spark, root), d.notifications)
 
 
 def build_call_segment_features(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_segment_features(_cohort(d), d.calls)
+    return call_segment_features(stages.collection_cohort(spark, root), d.calls)
 
 
 def build_collection_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return write_stage(spark, "collection_features", _features(LendingData(spark, root)))
+    return write_stage(spark, "collection_features", stages.collection_features(spark, root))
 
 
 def build_population_summary(spark: SparkSession, root: str) -> DataFrame:
-    return population_summary(_features(LendingData(spark, root)))
+    return population_summary(stages.collection_features(spark, root))
 
 
 def build_outcome_by_intensity(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_by_intensity(_features(LendingData(spark, root)))
+    return outcome_by_intensity(stages.collection_features(spark, root))
 
 
 def build_outcome_by_strategy(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_by_strategy(_features(LendingData(spark, root)))
+    return outcome_by_strategy(stages.collection_features(spark, root))
 
 
 def build_outcome_by_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_by_engagement(_features(LendingData(spark, root)))
+    return outcome_by_engagement(stages.collection_features(spark, root))
 
 
 def build_outcome_by_timing(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_by_timing(_features(LendingData(spark, root)))
+    return outcome_by_timing(stages.collection_features(spark, root))
 
 
 def build_recovery_rate(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return recovery_rate(_features(d), d.vintage)
+    return recovery_rate(stages.collection_features(spark, root), d.vintage)
 
 
 def build_treatment_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return treatment_comparison(_features(LendingData(spark, root)))
+    return treatment_comparison(stages.collection_features(spark, root))
 
 
 def build_contact_outliers(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return contact_outliers(call_summary(call_detail(d.vintage, d.calls)))
+    return contact_outliers(call_summary(stages.call_detail(spark, root)))
 
 
 def build_collector_ranking(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return collector_ranking(call_detail(d.vintage, d.calls))
+    return collector_ranking(stages.call_detail(spark, root))
 
 
 def build_collection_cost_benefit(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return collection_cost_benefit(_features(d), call_detail(d.vintage, d.calls))
+    return collection_cost_benefit(stages.collection_features(spark, root), stages.call_detail(spark, root))
 
 
 def build_calls_around_closure(spark: SparkSession, root: str) -> DataFrame:
@@ -703,7 +705,7 @@ def collection_model_refresh(spark: SparkSession, root: str, store: StageStore |
 
     d = LendingData(spark, root)
     store = store or StageStore(spark)
-    cohort = store.replace("collection_cohort", _cohort(d))
+    cohort = store.replace("collection_cohort", stages.collection_cohort(spark, root))
     features = store.replace("collection_features", collection_feature_table(cohort, d.vintage, d.calls, d.notifications))
     per_loan = features.groupBy("deal_reference").count().where(F.col("count") != 1).limit(1).collect()
     cohort_loans, feature_loans = cohort.count(), features.count()

@@ -22,8 +22,10 @@ from ..functions.dates import day_diff, month_label, month_start, utc_date
 from ..functions.numbers import count_if, pct, safe_ratio
 from ..functions.text import like_any
 from ..operators.relational import desc, top_row
+from ..operators.skew import skew_join
 from ..sources.store import StageStore, input_fingerprint
 from ..sources.tables import LendingData
+from . import stages
 
 # App event names of each journey stage, in funnel order.
 STAGES = [
@@ -122,8 +124,9 @@ def journey_stage_events(current: DataFrame, events: DataFrame) -> DataFrame:
     event_cols = ["event_time", "customer_id", "event_name", "session_id", "device_platform", "event_props",
                   "ingested_at"]
     ev = events.select(*event_cols).where(F.col("customer_id").isNotNull())
-    # Repeated events collapse after the window filter, so only in-window events are shuffled for it.
-    joined = ev.join(offers, ["customer_id"], "inner").where(
+    # Repeated events collapse after the window filter, so only in-window events are shuffled for it;
+    # the join spreads a hot customer's events over salts.
+    joined = skew_join(ev, offers, ["customer_id"]).where(
         F.col("event_time").between(F.col("created_at"), F.col("window_end"))
     ).dropDuplicates(["loan_offer_id", *event_cols])
     return joined.select("loan_offer_id", "customer_id", "event_time", "event_name", "session_id",
@@ -218,7 +221,7 @@ def _offer_messages(current: DataFrame, normalized: DataFrame) -> DataFrame:
     offers = offer_windows(current).where(F.col("customer_id").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "window_end"
     )
-    return normalized.join(offers, ["customer_id"], "inner").where(
+    return skew_join(normalized, offers, ["customer_id"]).where(
         (F.col("event_ts") > F.col("created_at")) & (F.col("event_ts") < F.col("window_end"))
     )
 
@@ -381,7 +384,7 @@ def event_props_flatten(events: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return offer_current(LendingData(spark, root).offers)
+    return stages.current_offers(spark, root)
 
 
 def build_offer_current_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -391,55 +394,55 @@ def build_offer_current_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_journey_stage_events(spark: SparkSession, root: str) -> DataFrame:
-    return journey_stage_events(_current(spark, root), LendingData(spark, root).events)
+    return stages.journey_events(spark, root)
 
 
 def build_journey_stage_features(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root)
-    out = journey_stage_features(cur, journey_stage_events(cur, LendingData(spark, root).events))
+    out = journey_stage_features(cur, stages.journey_events(spark, root))
     return StageStore(spark).replace("journey_stage_features", out)
 
 
 def build_journey_stage_mix(spark: SparkSession, root: str) -> DataFrame:
-    return journey_stage_mix(journey_stage_events(_current(spark, root), LendingData(spark, root).events))
+    return journey_stage_mix(stages.journey_events(spark, root))
 
 
 def build_journey_dropoff(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root)
-    return journey_dropoff(cur, journey_stage_events(cur, LendingData(spark, root).events))
+    return journey_dropoff(cur, stages.journey_events(spark, root))
 
 
 def build_notification_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return notification_normalize(LendingData(spark, root).messages)
+    return stages.normalized_messages(spark, root)
 
 
 def build_notification_channel_features(spark: SparkSession, root: str) -> DataFrame:
-    return notification_channel_features(_current(spark, root), notification_normalize(LendingData(spark, root).messages))
+    return notification_channel_features(_current(spark, root), stages.normalized_messages(spark, root))
 
 
 def build_channel_engagement(spark: SparkSession, root: str) -> DataFrame:
-    feats = notification_channel_features(_current(spark, root), notification_normalize(LendingData(spark, root).messages))
+    feats = notification_channel_features(_current(spark, root), stages.normalized_messages(spark, root))
     return channel_engagement(feats)
 
 
 def build_notification_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return notification_timeline(_current(spark, root), notification_normalize(LendingData(spark, root).messages))
+    return notification_timeline(_current(spark, root), stages.normalized_messages(spark, root))
 
 
 def build_channel_summary(spark: SparkSession, root: str) -> DataFrame:
-    return channel_summary(notification_normalize(LendingData(spark, root).messages))
+    return channel_summary(stages.normalized_messages(spark, root))
 
 
 def build_journey_with_notifications(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    cur = offer_current(d.offers)
-    stages = journey_stage_features(cur, journey_stage_events(cur, d.events))
-    channels = notification_channel_features(cur, notification_normalize(d.messages))
+    cur = stages.current_offers(spark, root)
+    stages = journey_stage_features(cur, stages.journey_events(spark, root))
+    channels = notification_channel_features(cur, stages.normalized_messages(spark, root))
     return journey_with_notifications(cur, stages, channels)
 
 
 def build_last_touch_latency(spark: SparkSession, root: str) -> DataFrame:
-    return last_touch_latency(_current(spark, root), notification_normalize(LendingData(spark, root).messages))
+    return last_touch_latency(_current(spark, root), stages.normalized_messages(spark, root))
 
 
 def build_rolling_activity(spark: SparkSession, root: str) -> DataFrame:

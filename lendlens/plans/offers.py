@@ -36,6 +36,7 @@ from ..functions.numbers import band, count_if, parse_amount, pct, positive_or_n
 from ..operators.relational import asc, desc, first_non_null_by, top_row, top_ties
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
+from . import stages
 from .common import AS_OF, REPORT_START, current_vintage, person_links, write_stage
 
 SNAPSHOT_COLUMNS = [
@@ -581,13 +582,13 @@ def takeup_dashboard_refresh(spark: SparkSession, root: str, as_of: dt.date = AS
 
 
 def build_offer_active_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    snap = offer_active_snapshot(LendingData(spark, root).offers)
+    snap = stages.snapshot(spark, root)
     return write_stage(spark, "offer_snapshot", snap, partition_by=["business_date"]).select(*SNAPSHOT_COLUMNS)
 
 
 def build_offer_demographics(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    out = offer_demographics(offer_active_snapshot(d.offers), d.customers).select(
+    out = offer_demographics(stages.snapshot(spark, root), d.customers).select(
         "business_date", "loan_offer_id", "customer_id", "date_of_birth", "age", "age_tier",
         "customer_status", "province",
     )
@@ -595,10 +596,7 @@ def build_offer_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_campaign_segmentation(spark: SparkSession, root: str) -> DataFrame:
-    d = LendingData(spark, root)
-    out = campaign_segmentation(offer_active_snapshot(d.offers), d.lists).select(
-        "business_date", "loan_offer_id", "customer_id", *CAMPAIGN_FIELDS
-    )
+    out = _detail(spark, root).select("business_date", "loan_offer_id", "customer_id", *CAMPAIGN_FIELDS)
     return write_stage(spark, "offer_campaigns", out)
 
 
@@ -607,17 +605,14 @@ def build_facility_originations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_takeup_same_month(spark: SparkSession, root: str) -> DataFrame:
-    d = LendingData(spark, root)
-    out = takeup_same_month(offer_active_snapshot(d.offers), facility_originations(d.vintage), d.customers)
-    return out.select(
+    return _detail(spark, root).select(
         "business_date", "loan_offer_id", "customer_id", "key_date", "flag_disburse", "facility_start_date",
         "plafond_facility", "limit_tier",
     )
 
 
 def _detail(spark: SparkSession, root: str) -> DataFrame:
-    d = LendingData(spark, root)
-    return takeup_detail(d.offers, d.lists, d.vintage, d.customers)
+    return stages.takeup_detail(spark, root)
 
 
 def build_takeup_rate_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -641,7 +636,7 @@ def build_takeup_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_offer_source_by_continuity(spark: SparkSession, root: str) -> DataFrame:
-    return offer_source_by_continuity(offer_active_snapshot(LendingData(spark, root).offers))
+    return offer_source_by_continuity(stages.snapshot(spark, root))
 
 
 def build_offer_source_by_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -649,14 +644,12 @@ def build_offer_source_by_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_offer_date_override(spark: SparkSession, root: str) -> DataFrame:
-    out = offer_date_override(offer_active_snapshot(LendingData(spark, root).offers))
+    out = offer_date_override(stages.snapshot(spark, root))
     return out.select("business_date", "loan_offer_id", "customer_id", "effective_created_date", "key_date", "source")
 
 
 def build_offer_cohort_report(spark: SparkSession, root: str) -> DataFrame:
-    d = LendingData(spark, root)
-    labelled = takeup_same_month(offer_active_snapshot(d.offers), facility_originations(d.vintage), d.customers)
-    return offer_cohort_report(labelled)
+    return offer_cohort_report(_detail(spark, root))
 
 
 def build_takeup_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -668,7 +661,7 @@ def build_measure_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_random_sample(spark: SparkSession, root: str) -> DataFrame:
-    return random_sample(offer_active_snapshot(LendingData(spark, root).offers))
+    return random_sample(stages.snapshot(spark, root))
 
 
 # ---------------------------------------------------------------- agreements, funnel and eligibility
@@ -918,7 +911,7 @@ def build_offer_exceptions(spark: SparkSession, root: str) -> DataFrame:
 
 def build_application_funnel(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return application_funnel(offer_active_snapshot(d.offers), d.events)
+    return application_funnel(stages.snapshot(spark, root), d.events)
 
 
 def build_eligibility_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -935,17 +928,15 @@ def build_offer_limit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_offer_history_features(spark: SparkSession, root: str) -> DataFrame:
-    from .scores import score_unify
-
     d = LendingData(spark, root)
-    return offer_history_features(offer_active_snapshot(d.offers), d.offers, score_unify(d.scores))
+    return offer_history_features(stages.snapshot(spark, root), d.offers, stages.unified_scores(spark, root))
 
 
 def build_takeup_in_window(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return takeup_in_window(offer_active_snapshot(d.offers), d.facilities, d.customers)
+    return takeup_in_window(stages.snapshot(spark, root), d.facilities, d.customers)
 
 
 def build_takeup_eligible_base(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return takeup_eligible_base(takeup_in_window(offer_active_snapshot(d.offers), d.facilities, d.customers))
+    return takeup_eligible_base(takeup_in_window(stages.snapshot(spark, root), d.facilities, d.customers))

@@ -20,6 +20,7 @@ from ..functions.text import clean_key
 from ..operators.ranking import nearest_rank_quantiles
 from ..sources.schemas import LENDING_TABLES
 from ..sources.tables import LendingData
+from . import stages
 from .common import AS_OF, current_vintage
 
 
@@ -313,8 +314,6 @@ def build_dq_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_period_coverage(spark: SparkSession, root: str) -> DataFrame:
-    from .scores import score_unify
-
     d = LendingData(spark, root)
     monthly = {
         "loan_offers": d.offers.select(month_label("business_date").alias("month")),
@@ -323,7 +322,7 @@ def build_dq_period_coverage(spark: SparkSession, root: str) -> DataFrame:
         "loan_vintage": d.vintage.select(month_label("business_date").alias("month")),
         "account_balances": d.balances.select(month_label("full_date").alias("month")),
     }
-    unified = score_unify(d.scores)
+    unified = stages.unified_scores(spark, root)
     runs = [r[0] for r in unified.select("model_run").distinct().orderBy("model_run").collect()]
     for run in runs:
         monthly[f"model_scores:{run}"] = unified.where(F.col("model_run") == run).select(month_label("period").alias("month"))
@@ -345,16 +344,15 @@ def build_dq_join_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_row_conservation(spark: SparkSession, root: str) -> DataFrame:
-    from .offers import (campaign_segmentation, complete_months, facility_originations, offer_active_snapshot,
-                         offer_demographics, takeup_same_month)
+    from .offers import complete_months, offer_demographics
 
     d = LendingData(spark, root)
-    snap = offer_active_snapshot(d.offers)
-    campaigns = campaign_segmentation(snap, d.lists)
-    takeup = takeup_same_month(campaigns, facility_originations(d.vintage), d.customers)
+    snap = stages.snapshot(spark, root)
+    detail = stages.takeup_detail(spark, root)
+    campaigns = detail.drop("flag_disburse", "facility_start_date", "plafond_facility", "limit_tier")
     return dq_row_conservation([
         ("raw", d.offers), ("snapshot", snap), ("demographics", offer_demographics(snap, d.customers)),
-        ("campaign", campaigns), ("takeup", takeup), ("cube_detail", complete_months(takeup)),
+        ("campaign", campaigns), ("takeup", detail), ("cube_detail", complete_months(detail)),
     ])
 
 
@@ -372,10 +370,7 @@ def build_dq_date_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_lookback_provenance(spark: SparkSession, root: str) -> DataFrame:
-    from .offers import campaign_segmentation, offer_active_snapshot
-
-    d = LendingData(spark, root)
-    return dq_lookback_provenance(campaign_segmentation(offer_active_snapshot(d.offers), d.lists))
+    return dq_lookback_provenance(stages.takeup_detail(spark, root))
 
 
 def build_dq_compare_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +383,6 @@ def build_dq_rule_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_share_threshold(spark: SparkSession, root: str) -> DataFrame:
-    from .offers import offer_active_snapshot, offer_demographics
+    from .offers import offer_demographics
 
-    d = LendingData(spark, root)
-    return dq_share_threshold(offer_demographics(offer_active_snapshot(d.offers), d.customers))
+    return dq_share_threshold(offer_demographics(stages.snapshot(spark, root), LendingData(spark, root).customers))

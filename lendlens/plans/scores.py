@@ -23,6 +23,7 @@ from ..operators.relational import asc, desc, top_row, unpivot_long
 from ..sources.schemas import FEATURE_COLUMNS
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
+from . import stages
 from .common import AS_OF, write_stage
 
 ALLOWED_SPLITS = ["train", "test", "oot", "production"]
@@ -631,7 +632,7 @@ def trailing_features(transactions: DataFrame, as_of: dt.date = dt.date(2026, 1,
 
 
 def _unified(spark: SparkSession, root: str) -> DataFrame:
-    return score_unify(LendingData(spark, root).scores)
+    return stages.unified_scores(spark, root)
 
 
 def build_score_unify(spark: SparkSession, root: str) -> DataFrame:
@@ -645,7 +646,7 @@ def build_score_attach(spark: SparkSession, root: str) -> DataFrame:
     from .offers import offer_active_snapshot
 
     d = LendingData(spark, root)
-    out = score_attach(offer_active_snapshot(d.offers), score_unify(d.scores))
+    out = score_attach(stages.snapshot(spark, root), stages.unified_scores(spark, root))
     return out.select("business_date", "loan_offer_id", "customer_id", "scores", "scores_bin", "propensity_tier")
 
 
@@ -653,13 +654,13 @@ def build_score_asof_fallback(spark: SparkSession, root: str) -> DataFrame:
     from .offers import offer_active_snapshot
 
     d = LendingData(spark, root)
-    targets = offer_active_snapshot(d.offers).select("customer_id", month_start("business_date").alias("month")).distinct()
-    return score_asof_fallback(targets, score_unify(d.scores))
+    targets = stages.snapshot(spark, root).select("customer_id", month_start("business_date").alias("month")).distinct()
+    return score_asof_fallback(targets, stages.unified_scores(spark, root))
 
 
 def build_score_risk_matrix(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return score_risk_matrix(score_unify(d.scores), d.lists)
+    return score_risk_matrix(stages.unified_scores(spark, root), d.lists)
 
 
 def build_score_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -720,17 +721,17 @@ def build_feature_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def build_risk_concentration(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return risk_concentration(score_unify(d.scores), d.lists)
+    return risk_concentration(stages.unified_scores(spark, root), d.lists)
 
 
 def build_targeting_actions(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return targeting_actions(score_unify(d.scores), d.lists)
+    return targeting_actions(stages.unified_scores(spark, root), d.lists)
 
 
 def build_training_set_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    out = training_set_point_in_time(score_unify(d.scores), d.transactions, d.events, d.balances)
+    out = training_set_point_in_time(stages.unified_scores(spark, root), d.transactions, d.events, d.balances)
     return write_stage(spark, "propensity_training_set", out)
 
 
