@@ -434,11 +434,10 @@ def build_channel_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_journey_with_notifications(spark: SparkSession, root: str) -> DataFrame:
-    d = LendingData(spark, root)
     cur = stages.current_offers(spark, root)
-    stages = journey_stage_features(cur, stages.journey_events(spark, root))
+    stage_features = journey_stage_features(cur, stages.journey_events(spark, root))
     channels = notification_channel_features(cur, stages.normalized_messages(spark, root))
-    return journey_with_notifications(cur, stages, channels)
+    return journey_with_notifications(cur, stage_features, channels)
 
 
 def build_last_touch_latency(spark: SparkSession, root: str) -> DataFrame:
