@@ -32,3 +32,16 @@ def like_any(text: ColumnOrName, patterns: Sequence[str]) -> Column:
 def loan_id_from_link(link: ColumnOrName) -> Column:
     """Loan reference inside a reminder deep link: the text after ``dealRef=`` up to a non-alphanumeric."""
     return extract_or_null(link, r"dealRef=([A-Za-z0-9]+)")
+
+
+def sort_label(c: ColumnOrName, order: Sequence[str]) -> Column:
+    """Prefix a label with its rank in ``order`` ('1.new'); unlisted values rank after all listed ones."""
+    x = col(c)
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), x)
+    rank = F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1))
+    return F.when(x.isNotNull(), F.concat(rank.cast("string"), F.lit("."), x))
+
+
+def format_amount(c: ColumnOrName, decimals: int = 0, prefix: str = "Rp ") -> Column:
+    """Money as text with thousands separators, e.g. 'Rp 5,000,000'."""
+    return F.concat(F.lit(prefix), F.format_number(col(c).cast("double"), decimals))

@@ -705,8 +705,9 @@ def collection_model_refresh(spark: SparkSession, root: str, store: StageStore |
 
     d = LendingData(spark, root)
     store = store or StageStore(spark)
-    cohort = store.replace("collection_cohort", stages.collection_cohort(spark, root))
-    features = store.replace("collection_features", collection_feature_table(cohort, d.vintage, d.calls, d.notifications))
+    # Cohort and feature table are stored stages, written once per input version.
+    cohort = stages.collection_cohort(spark, root)
+    features = stages.collection_features(spark, root)
     per_loan = features.groupBy("deal_reference").count().where(F.col("count") != 1).limit(1).collect()
     cohort_loans, feature_loans = cohort.count(), features.count()
     if per_loan or cohort_loans != feature_loans:

@@ -484,32 +484,34 @@ def feature_profile_by_bin(scores: DataFrame, features: Sequence[str] = FEATURE_
 
 
 def feature_correlation(scores: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson correlation of every ordered column pair over pairwise-complete rows, in long form."""
+    """Pearson correlation of every ordered column pair over pairwise-complete rows, in long form.
+
+    Each row is spread into one (pair, x, y) row per unordered pair, so the
+    statistics are one grouped aggregate with four measures, whatever the
+    number of columns.
+    """
     cols = list(columns) if columns is not None else [*FEATURE_COLUMNS, "scores", "flag_takeup"]
-    data = scores.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    exprs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        exprs += [
-            F.count(x).alias(f"n{i}"),
-            F.covar_samp(x, y).alias(f"c{i}"),
-            F.stddev_samp(x).alias(f"sx{i}"),
-            F.stddev_samp(y).alias(f"sy{i}"),
-        ]
-    stats = data.agg(*exprs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n = F.col(f"n{i}").cast("bigint")
-        denom = F.col(f"sx{i}") * F.col(f"sy{i}")
-        r = F.when((n >= 2) & (denom > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"c{i}") / denom)))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), n.alias("n_pairs"), r.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), n.alias("n_pairs"), r.alias("corr")))
-    return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    spread = scores.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])).alias("p")).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = spread.groupBy("a", "b").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_pairs"), F.covar_samp("x", "y").alias("_c"),
+        F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"),
+    )
+    denom = F.col("_sx") * F.col("_sy")
+    r = F.when((F.col("n_pairs") >= 2) & (denom > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_c") / denom)))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    one_way = stats.select("a", "b", "n_pairs", r.alias("corr"))
+    names = scores.sparkSession.createDataFrame([(a, b) for a, b in pairs], "a string, b string")
+    full = names.join(one_way, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "corr"
+    )
+    mirrored = full.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n_pairs", "corr")
+    out = full.unionByName(mirrored)
+    return out.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "n_pairs", "corr")
 
 
 # ---------------------------------------------------------------- score table validation

@@ -45,7 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         ckpt = f"{warehouse}/_lendlens_checkpoints"
         spark.sparkContext.setCheckpointDir(ckpt)
-        spark.conf.set("spark.checkpoint.dir", ckpt)
     return f"{ckpt.rstrip('/')}/lendlens"
 
 
@@ -177,6 +176,9 @@ class StageStore:
     def current_path(self, name: str) -> str | None:
         return self._current(name)
 
+    def save_fingerprint(self, version_path: str, fingerprint: str) -> None:
+        _write_text(self.spark, f"{version_path}/{_FINGERPRINT}", fingerprint)
+
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as headed CSV (a new version of ``name``) and read it back with its schema."""
         version = self._new_version()
