@@ -29,7 +29,7 @@ from ..sources.store import StageStore
 from ..sources.tables import LendingData
 from . import stages
 from .common import current_vintage, person_links, write_stage
-from .scores import RISK_BAND_EDGES
+from .scores import risk_score_bands
 
 # Vendor call outcomes (matched on the trimmed, upper-cased status) by outcome group.
 STATUS_GROUPS = {
@@ -68,7 +68,7 @@ def segment_members() -> dict[str, Column]:
     }
 
 
-def status_category(status: str | Column = "status") -> Column:
+def call_outcome_category(status: str | Column = "status") -> Column:
     s = F.upper(F.trim(F.col(status) if isinstance(status, str) else status))
     expr = None
     for group, values in STATUS_GROUPS.items():
@@ -90,7 +90,7 @@ def call_day_expr() -> Column:
     return F.coalesce(parsed, from_time)
 
 
-def call_ts_expr(call_day: Column) -> Column:
+def call_timestamp_repair(call_day: Column) -> Column:
     t = F.trim(F.col("call_time"))
     fmt = F.lit("yyyy-MM-dd HH:mm:ss")
     full = F.when(t.rlike(_FULL_TS), F.try_to_timestamp(t, fmt))
@@ -121,9 +121,9 @@ def clean_call_rows(distinct: DataFrame) -> DataFrame:
         clean_key("card_no").alias("deal_reference"),
         "business_date",
         day.alias("call_day"),
-        call_ts_expr(day).alias("call_ts"),
+        call_timestamp_repair(day).alias("call_ts"),
         "status",
-        status_category("status").alias("status_category"),
+        call_outcome_category("status").alias("status_category"),
         F.coalesce(F.col("person_contacted") == "RPC", F.lit(True)).alias("is_rpc"),
         F.coalesce(F.col("person_contacted") == "TPC", F.lit(False)).alias("is_tpc"),
         F.coalesce(F.upper(F.trim("status")) == "PTP", F.lit(False)).alias("is_ptp"),
@@ -508,7 +508,7 @@ def recovery_rate(features: DataFrame, vintage: DataFrame, cured_dpd: int = 3) -
 def treatment_comparison(features: DataFrame) -> DataFrame:
     """Call effort level and spread per risk band and label, never-called and followed-up shares."""
     labelled = features.where(F.col("flag_bad").isNotNull()).withColumn(
-        "risk_band", band_index("ews_score", RISK_BAND_EDGES, right_closed=True, first=1)
+        "risk_band", risk_score_bands("ews_score")
     )
     calls = _total_calls()
     agg = labelled.groupBy("risk_band", "flag_bad").agg(

@@ -105,10 +105,19 @@ def with_key_date_and_source(df: DataFrame, created_date: Column) -> DataFrame:
     after creation, else the expiry date minus one month (clamped to month-end).
     source is 'carry over' when the creation month ended before the snapshot date.
     """
-    expiry = utc_date("expires_at")
-    key_date = F.when(month_diff(expiry, created_date) == 1, created_date).otherwise(shift_months(expiry, -1))
-    source = F.when(month_end(created_date) < F.col("business_date"), F.lit("carry over")).otherwise(F.lit("new"))
-    return df.withColumn("key_date", key_date).withColumn("source", source)
+    key_date = offer_key_date(created_date, utc_date("expires_at"))
+    return df.withColumn("key_date", key_date).withColumn("source", offer_source_by_creation(created_date))
+
+
+def offer_key_date(created_date: Column, expiry_date: Column) -> Column:
+    """Creation date when expiry is one calendar month after creation, else expiry minus one month."""
+    return F.when(month_diff(expiry_date, created_date) == 1, created_date).otherwise(shift_months(expiry_date, -1))
+
+
+def offer_source_by_creation(created_date: Column, snapshot_date: str | Column = "business_date") -> Column:
+    """'carry over' when the creation month ended before the snapshot date, else 'new'."""
+    snap = F.col(snapshot_date) if isinstance(snapshot_date, str) else snapshot_date
+    return F.when(month_end(created_date) < snap, F.lit("carry over")).otherwise(F.lit("new"))
 
 
 def offer_limit_column() -> Column:
@@ -202,7 +211,7 @@ def offer_demographics(snapshot: DataFrame, customers: DataFrame, as_of: dt.date
     )
 
 
-def campaign_month_lists(lists: DataFrame) -> DataFrame:
+def campaign_priority(lists: DataFrame) -> DataFrame:
     """Best eligible list row per customer and calendar month.
 
     Eligible rows passed underwriting and were uploaded.  BAU rows are dropped
@@ -286,7 +295,7 @@ def campaign_lookback(month_lists: DataFrame) -> DataFrame:
 
 def campaign_segmentation(snapshot: DataFrame, lists: DataFrame) -> DataFrame:
     """Snapshot rows with campaign segment, category, risk score bin and risk group (row count unchanged)."""
-    lookup = campaign_lookback(campaign_month_lists(lists))
+    lookup = campaign_lookback(campaign_priority(lists))
     joined = snapshot.withColumn("_month", month_start("business_date")).join(
         lookup.withColumnRenamed("month", "_month"), ["customer_id", "_month"], "left"
     )

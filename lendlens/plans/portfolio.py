@@ -25,12 +25,14 @@ BALANCE_THRESHOLDS = [0, 3, 10, 30]
 PANEL_THRESHOLDS = [1, 30, 90]
 
 
-def dpd_bucket(dpd="dpd"):
+def dpd_buckets(dpd="dpd"):
+    """DPD bucket 0 (current or null), 1-6 in 30-day steps, 7 above 180 days."""
     d = F.coalesce(F.col(dpd) if isinstance(dpd, str) else dpd, F.lit(0))
     return band_index(d, DPD_BUCKET_EDGES, right_closed=True)
 
 
-def collect_grade(dpd="dpd"):
+def collectability_grade(dpd="dpd"):
+    """Collectability grade 1 (current or null) to 5, with upper edges 0, 90, 120 and 150 days."""
     d = F.coalesce(F.col(dpd) if isinstance(dpd, str) else dpd, F.lit(0))
     return band_index(d, COLLECT_GRADE_EDGES, right_closed=True, first=1)
 
@@ -42,7 +44,7 @@ def active_rows(vintage: DataFrame) -> DataFrame:
 def dpd_bucket_counts(vintage: DataFrame) -> DataFrame:
     """Active loans and flipped balance per date, DPD bucket and collectability grade."""
     rows = active_rows(vintage)
-    return rows.groupBy("business_date", dpd_bucket().alias("dpd_bucket"), collect_grade().alias("collect_grade")).agg(
+    return rows.groupBy("business_date", dpd_buckets().alias("dpd_bucket"), collectability_grade().alias("collect_grade")).agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"), (-F.sum("outstanding_balance")).alias("balance")
     )
 
@@ -153,7 +155,7 @@ def cost_of_credit_mart(facilities: DataFrame, vintage: DataFrame, customers: Da
         status.alias("fac_status"),
         "outstanding",
         safe_ratio("outstanding", limit).alias("utilisation"),
-        F.when(F.col("worst_dpd").isNotNull(), dpd_bucket("worst_dpd")).alias("dpd_bucket"),
+        F.when(F.col("worst_dpd").isNotNull(), dpd_buckets("worst_dpd")).alias("dpd_bucket"),
         "provision",
         F.when(wo_month_reached & F.col("lifetime_wo_amount").isNotNull(), F.col("lifetime_wo_amount"))
         .otherwise(F.col("bal_30dpd")).alias("bal_30dpd"),
@@ -206,12 +208,12 @@ def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
     rows = current_vintage(vintage).where(is_month_end("business_date"))
     last = rows.agg(F.max("business_date").alias("_last"))
     frm = rows.where(F.col("loan_status") == "ACTIVE").select(
-        "deal_reference", "business_date", dpd_bucket().alias("from_bucket")
+        "deal_reference", "business_date", dpd_buckets().alias("from_bucket")
     ).crossJoin(F.broadcast(last)).where(F.col("business_date") < F.col("_last"))
     nxt = rows.select(
         "deal_reference", F.last_day(F.add_months("business_date", -1)).alias("business_date"),
         F.when(F.col("loan_status") == "WO", F.lit("WO")).when(F.col("loan_status") == "CLOSED", F.lit("closed"))
-        .otherwise(dpd_bucket().cast("string")).alias("to_state"),
+        .otherwise(dpd_buckets().cast("string")).alias("to_state"),
     )
     pairs = frm.join(nxt, ["deal_reference", "business_date"], "left").withColumn(
         "to_state", F.coalesce("to_state", F.lit("exit"))
@@ -226,7 +228,7 @@ def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
 
 def npl_ratio(vintage: DataFrame) -> DataFrame:
     """Balance in collectability grades 3-5 over total active balance per date and deal type."""
-    rows = active_rows(vintage).withColumn("_grade", collect_grade()).withColumn("_bal", -F.col("outstanding_balance"))
+    rows = active_rows(vintage).withColumn("_grade", collectability_grade()).withColumn("_bal", -F.col("outstanding_balance"))
     npl = F.col("_grade") >= 3
     agg = rows.groupBy("business_date", "deal_type").agg(
         F.sum("_bal").alias("total_balance"),

@@ -48,6 +48,11 @@ TIER_EDGES = [2, 6]
 TIER_LABELS = ["Low", "Medium", "High"]
 
 
+def risk_score_bands(score: str | Column) -> Column:
+    """Risk band 1-10 of a calibrated risk score (right-closed edges; higher is safer); null without a score."""
+    return band_index(score, RISK_BAND_EDGES, right_closed=True, first=1)
+
+
 def propensity_tier(bin_col: str | Column) -> Column:
     return band(bin_col, TIER_EDGES, TIER_LABELS, right_closed=True)
 
@@ -177,7 +182,7 @@ def monthly_risk_score(lists: DataFrame) -> DataFrame:
     best = top_row(rows, ["customer_id", "period"], [desc("business_date"), asc("ews_calibrated_score")])
     return best.select(
         "customer_id", "period", "ews_calibrated_score",
-        band_index("ews_calibrated_score", RISK_BAND_EDGES, right_closed=True, first=1).alias("risk_band"),
+        risk_score_bands("ews_calibrated_score").alias("risk_band"),
     )
 
 

@@ -15,6 +15,8 @@ monitor whenever no row was late.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,24 @@ from ..plans.collections import call_day_expr, clean_call_rows
 from ..sources.schemas import SCHEMAS
 
 MONITOR_KEYS = ["call_day", "channel", "status_category"]
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def data_batches_only(spark: SparkSession):
+    """Start streams without the extra batches Spark runs only to advance the watermark.
+
+    A stream copies the session settings when it starts, so the session's own
+    value is restored right after.  Late rows are still judged against the
+    watermark of the earlier data batches; only state eviction waits for the
+    next data batch.
+    """
+    previous = spark.conf.get(_NO_DATA_BATCHES)
+    spark.conf.set(_NO_DATA_BATCHES, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_NO_DATA_BATCHES, previous)
 RAW_CALL_COLUMNS = [f.name for f in SCHEMAS["collection_calls"].fields]
 
 
@@ -79,6 +99,7 @@ def call_monitor(kept: DataFrame) -> DataFrame:
 def run_call_monitor(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                      lateness_days: int = 30) -> DataFrame:
     """Process every report not yet processed, then return the monitor over all kept calls."""
-    query = start_call_monitor_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness_days)
+    with data_batches_only(spark):
+        query = start_call_monitor_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness_days)
     query.awaitTermination()
     return call_monitor(spark.read.parquet(sink_dir))

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.relational import desc, top_row
 from ..sources.schemas import SCHEMAS
 from ..sources.store import StageStore
+from .activity import data_batches_only
 
 STATE_COLUMNS = ["account_number", "customer_id", "currency_code", "full_date", "balance"]
 
@@ -96,7 +97,9 @@ def run_balance_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str
                        state_table: str = "stream_account_state", result_table: str = "stream_customer_balance") -> DataFrame:
     """Process every balance day not yet processed and return the per-customer result table."""
     store = store or StageStore(spark)
-    start_balance_stream(spark, source_dir, checkpoint_dir, store, state_table, result_table).awaitTermination()
+    with data_batches_only(spark):
+        query = start_balance_stream(spark, source_dir, checkpoint_dir, store, state_table, result_table)
+    query.awaitTermination()
     return store.read(result_table).select("customer_id", "currency_code", "current_balance", "accounts", "last_date")
 
 

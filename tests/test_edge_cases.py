@@ -77,7 +77,7 @@ def test_global_row_number_is_a_total_order(spark):
 
 def test_dpd_buckets_and_grades(spark):
     df = spark.createDataFrame([(x,) for x in [None, 0, 30, 31, 150, 151, 181]], "dpd bigint")
-    got = df.select(portfolio.dpd_bucket().alias("b"), portfolio.collect_grade().alias("g")).collect()
+    got = df.select(portfolio.dpd_buckets().alias("b"), portfolio.collectability_grade().alias("g")).collect()
     assert [r.b for r in got] == [0, 0, 1, 2, 5, 6, 7]
     assert [r.g for r in got] == [1, 1, 2, 2, 4, 5, 5]
 
