@@ -52,28 +52,28 @@ def customer_balances(state: DataFrame) -> DataFrame:
 
 
 class BalanceStreamWriter:
-    """foreachBatch handler: merge a batch into the account state and rebuild the customer table."""
+    """foreachBatch handler: merge a batch into the account state and rebuild the customer table.
+
+    The state table carries the id of the last batch merged into it, written
+    in the same table version, so a replayed batch is recognised and skipped.
+    """
 
     def __init__(self, store: StageStore, state_table: str, result_table: str):
         self.store = store
         self.state_table = state_table
         self.result_table = result_table
-        self.batch_mark = f"{state_table}__batches"
-
-    def last_batch(self) -> int:
-        if not self.store.exists(self.batch_mark):
-            return -1
-        row = self.store.read(self.batch_mark).agg(F.max("batch_id")).first()
-        return -1 if row[0] is None else int(row[0])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
-            return
-        spark = batch.sparkSession
         state = self.store.read(self.state_table) if self.store.exists(self.state_table) else None
-        merged = self.store.replace(self.state_table, merge_account_state(state, account_day_balances(batch)))
-        self.store.replace(self.result_table, customer_balances(merged))
-        self.store.replace(self.batch_mark, spark.createDataFrame([(batch_id,)], "batch_id bigint"))
+        if state is not None:
+            done = state.agg(F.max("batch_id")).first()[0]
+            if done is not None and batch_id <= done:
+                return
+        merged = merge_account_state(state, account_day_balances(batch)).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        )
+        stored = self.store.replace(self.state_table, merged)
+        self.store.replace(self.result_table, customer_balances(stored))
 
 
 def start_balance_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: StageStore,
