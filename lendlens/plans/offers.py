@@ -555,7 +555,7 @@ def takeup_dashboard_refresh(spark: SparkSession, root: str, as_of: dt.date = AS
     and duplicate keys.
     """
     from ..sources.store import input_fingerprint
-    from .quality import assert_no_duplicate_keys, assert_rows_conserved
+    from .quality import assert_stages_sound
     from .scores import score_attach, score_unify
 
     data = LendingData(spark, root)
@@ -574,11 +574,8 @@ def takeup_dashboard_refresh(spark: SparkSession, root: str, as_of: dt.date = AS
     labelled = store.stage(
         "takeup_labelled", lambda: takeup_same_month(campaigns, facility_originations(data.vintage), data.customers), fp
     )
-    key = ["business_date", "loan_offer_id"]
-    assert_rows_conserved({"snapshot": snapshot, "demographics": demographics, "campaigns": campaigns,
-                           "labelled": labelled})
-    for name, df in (("snapshot", snapshot), ("labelled", labelled)):
-        assert_no_duplicate_keys(df, key, name)
+    assert_stages_sound({"snapshot": snapshot, "demographics": demographics, "campaigns": campaigns,
+                         "labelled": labelled}, ["business_date", "loan_offer_id"])
 
     store.backup("takeup_cube")
     store.backup("takeup_monthly_summary")

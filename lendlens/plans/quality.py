@@ -40,6 +40,21 @@ def assert_no_duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "st
         raise StageCheckError(f"{name} repeats key {dup[0].asDict()}")
 
 
+def assert_stages_sound(stages: Mapping[str, DataFrame], key: Sequence[str]) -> None:
+    """One job: every stage has the same row count and no stage repeats ``key``."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*[F.col(k) for k in key]).alias("keys"))
+             .select(F.lit(name).alias("stage"), "rows", "keys") for name, df in stages.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    found = {r.stage: (r.rows, r.keys) for r in out.collect()}
+    if len({rows for rows, _ in found.values()}) > 1:
+        raise StageCheckError(f"stages changed the row count: {found}")
+    repeated = [name for name, (rows, keys) in found.items() if rows != keys]
+    if repeated:
+        raise StageCheckError(f"stages repeat the key {list(key)}: {repeated}")
+
+
 def dq_duplicate_keys(df: DataFrame, keys: Sequence[str] = ("deal_reference", "business_date")) -> DataFrame:
     """Keys on more than one row: rows, distinct full rows, surplus and whether the repeats are exact copies."""
     keys = list(keys)

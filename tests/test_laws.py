@@ -85,3 +85,9 @@ def test_balance_state_merged_day_by_day_equals_batch(spark, sf001):
         if i % 7 == 6:
             state = state.checkpoint()
     assert _same(customer_balances(state), current_balance_batch(balances))
+
+
+def test_dashboard_refresh_returns_the_cube_and_repeats(spark, odd):
+    refreshed = offers.build_takeup_dashboard_refresh(spark, odd)
+    assert _same(refreshed, offers.build_takeup_rate_cube(spark, odd))
+    assert _same(offers.build_takeup_dashboard_refresh(spark, odd), refreshed)
