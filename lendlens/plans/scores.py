@@ -107,9 +107,14 @@ def score_unify_drops(scores: DataFrame) -> DataFrame:
 
 
 def one_score_per_customer_period(unified: DataFrame, model_run: str) -> DataFrame:
-    """One row per (customer_id, period) of a run: the smallest application_id."""
+    """One row per (customer_id, period) of a run: the smallest application_id, then the lowest score.
+
+    A run can repeat an application id for the same customer and month; the
+    lowest score (then split, label and bin) decides so the pick repeats.
+    """
     rows = unified.where(F.col("model_run") == model_run)
-    return top_row(rows, ["customer_id", "period"], [asc("application_id")])
+    return top_row(rows, ["customer_id", "period"], [asc("application_id"), asc("scores", nulls_last=True),
+                                                     asc("split_tagging"), asc("flag_takeup"), asc("scores_bin")])
 
 
 def score_attach(snapshot: DataFrame, unified: DataFrame, model_run: str = CURRENT_RUN) -> DataFrame:
