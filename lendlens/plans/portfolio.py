@@ -316,8 +316,8 @@ def build_provision_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def build_cost_of_credit_mart(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    mart = write_stage(spark, "cost_of_credit_mart", cost_of_credit_mart(d.facilities, d.vintage, d.customers),
-                       partition_by=["business_date"])
+    built = cost_of_credit_mart(d.facilities, d.vintage, d.customers)
+    mart = write_stage(spark, "cost_of_credit_mart", built, partition_by=["business_date"]).select(*built.columns)
     dup = mart.groupBy("facility_reference", "business_date").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise AssertionError(f"cost-of-credit mart repeats a facility and date: {dup[0].asDict()}")
