@@ -27,6 +27,12 @@ def reference_rows(name: str, folder: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, (float, Decimal)):
