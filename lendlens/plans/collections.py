@@ -55,17 +55,16 @@ _TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 SEGMENTS = ["pred", "manual", "rpc", "tpc", "main", "emergency", "office"]
 
 
-def segment_members() -> dict[str, Column]:
-    """Membership test of each call segment on a cleaned call row."""
-    return {
-        "pred": F.col("is_predictive"),
-        "manual": ~F.col("is_predictive"),
-        "rpc": F.col("is_rpc"),
-        "tpc": F.col("is_tpc"),
-        "main": F.col("phone_type") == "Main Phone",
-        "emergency": F.col("phone_type") == "Emergency Contact",
-        "office": F.col("phone_type") == "Office",
-    }
+# Membership test of each call segment on a cleaned call row, as SQL predicates.
+SEGMENT_PREDICATES = {
+    "pred": "is_predictive",
+    "manual": "NOT is_predictive",
+    "rpc": "is_rpc",
+    "tpc": "is_tpc",
+    "main": "phone_type = 'Main Phone'",
+    "emergency": "phone_type = 'Emergency Contact'",
+    "office": "phone_type = 'Office'",
+}
 
 
 def call_outcome_category(status: str | Column = "status") -> Column:
@@ -309,28 +308,31 @@ def call_segment_features(cohort: DataFrame, calls: DataFrame, cutoff_months: in
     One pass: calls are first aggregated per (loan, collector), which also
     yields each segment's distinct collectors as a count of collector rows.
     Counts are 0 for loans without calls; collector counts stay null then.
+    The measures are written as SQL expressions, one per output column.
     """
     c = _cohort_calls(cohort, calls, cutoff_months)
-    cat = F.col("status_category")
     per_collector_aggs = []
-    for seg, member in segment_members().items():
-        m = F.coalesce(member, F.lit(False))
-        per_collector_aggs.append(count_if(m).alias(f"{seg}_total_calls"))
-        per_collector_aggs += [count_if(m & (cat == g)).alias(f"{seg}_{g}") for g in OUTCOME_GROUPS]
+    count_cols = []
+    for seg, pred in SEGMENT_PREDICATES.items():
+        member = f"coalesce({pred}, false)"
+        per_collector_aggs.append(F.expr(f"count_if({member})").alias(f"{seg}_total_calls"))
+        count_cols.append(f"{seg}_total_calls")
+        for g in OUTCOME_GROUPS:
+            per_collector_aggs.append(F.expr(f"count_if({member} AND status_category = '{g}')").alias(f"{seg}_{g}"))
+            count_cols.append(f"{seg}_{g}")
     per_collector = c.groupBy("deal_reference", "collector").agg(*per_collector_aggs)
-    count_cols = [f"{seg}_total_calls" for seg in SEGMENTS] + [f"{seg}_{g}" for seg in SEGMENTS for g in OUTCOME_GROUPS]
     per_loan = per_collector.groupBy("deal_reference").agg(
-        *[F.sum(n).cast("bigint").alias(n) for n in count_cols],
-        *[count_if(F.col("collector").isNotNull() & (F.col(f"{seg}_total_calls") > 0)).alias(f"{seg}_collectors")
-          for seg in SEGMENTS],
+        *[F.expr(f"CAST(sum({n}) AS BIGINT)").alias(n) for n in count_cols],
+        *[F.expr(f"count_if(collector IS NOT NULL AND {seg}_total_calls > 0)").alias(f"{seg}_collectors")
+          for seg in SEGMENT_PREDICATES],
     )
     out = cohort.select("deal_reference").join(per_loan, ["deal_reference"], "left")
     ordered = []
     for seg in SEGMENTS:
-        ordered.append(F.coalesce(F.col(f"{seg}_total_calls"), F.lit(0)).cast("bigint").alias(f"{seg}_total_calls"))
-        ordered += [F.coalesce(F.col(f"{seg}_{g}"), F.lit(0)).cast("bigint").alias(f"{seg}_{g}") for g in OUTCOME_GROUPS]
-        ordered.append(F.col(f"{seg}_collectors"))
-    return out.select("deal_reference", *ordered)
+        ordered.append(f"CAST(coalesce({seg}_total_calls, 0) AS BIGINT) AS {seg}_total_calls")
+        ordered += [f"CAST(coalesce({seg}_{g}, 0) AS BIGINT) AS {seg}_{g}" for g in OUTCOME_GROUPS]
+        ordered.append(f"CAST({seg}_collectors AS BIGINT) AS {seg}_collectors")
+    return out.selectExpr("deal_reference", *ordered)
 
 
 def reminder_features(cohort: DataFrame, notifications: DataFrame, cutoff_months: int = 1) -> DataFrame:
@@ -720,7 +722,8 @@ def collection_model_refresh(spark: SparkSession, root: str, store: StageStore |
     store.replace("collection_recovery_rate", recovery_rate(features, d.vintage))
     store.replace("collection_population_summary", population_summary(features))
     model, _ = train_decision_tree_model(features)
-    save_model(store, "collection_tree_model", model)
+    if model is not None:
+        save_model(store, "collection_tree_model", model)
     return features.select("deal_reference", "lfs_customer_id", "cohort_month", "due_date", "flag_bad", "pred_total_calls", "manual_total_calls", "rpc_total_calls", "total_notif",
                            "total_notif_read")
 
