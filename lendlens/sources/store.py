@@ -89,9 +89,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> st
     for p in sorted(paths):
         fs, jpath = _hadoop_fs(spark, p)
         if fs.exists(jpath):
-            summary = fs.getContentSummary(jpath)
             status = fs.getFileStatus(jpath)
-            parts.append(f"{p}:{summary.getLength()}:{status.getModificationTime()}")
+            size = fs.getContentSummary(jpath).getLength() if status.isDirectory() else status.getLen()
+            parts.append(f"{p}:{size}:{status.getModificationTime()}")
         else:
             parts.append(f"{p}:missing")
     blob = json.dumps({"inputs": parts, "params": params}, sort_keys=True, default=str)
@@ -162,8 +162,9 @@ class StageStore:
 
     def stage(self, name: str, build: Callable[[], DataFrame], fingerprint: str, **write_opts) -> DataFrame:
         """Reuse stage ``name`` when it was written with ``fingerprint``, else build and write it."""
-        if self.fingerprint_of(name) == fingerprint:
-            return self.read(name)
+        current = self._current(name)
+        if current is not None and _read_text(self.spark, f"{current}/{_FINGERPRINT}") == fingerprint:
+            return self.spark.read.parquet(current)
         return self.replace(name, build(), fingerprint=fingerprint, **write_opts)
 
     def new_version_path(self, name: str) -> str:
