@@ -31,20 +31,34 @@ _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @contextmanager
-def data_batches_only(spark: SparkSession):
-    """Start streams without the extra batches Spark runs only to advance the watermark.
-
-    A stream copies the session settings when it starts, so the session's own
-    value is restored right after.  Late rows are still judged against the
-    watermark of the earlier data batches; only state eviction waits for the
-    next data batch.
+def stream_settings(spark: SparkSession, state_partitions: int | None = None):
+    """Session settings a stream copies when it starts, restored right after the start.
+
+    No-data batches (run only to advance the watermark) are skipped: late rows
+    are still judged against the watermark of the earlier data batches, only
+    state eviction waits for the next data batch.  ``state_partitions`` fixes
+    the number of state partitions on a stream's first start (its checkpoint
+    keeps it afterwards); streams get no adaptive coalescing, so it should
+    match the arrival volume rather than a batch job's shuffle width.
     """
-    previous = spark.conf.get(_NO_DATA_BATCHES)
-    spark.conf.set(_NO_DATA_BATCHES, "false")
+    settings = {_NO_DATA_BATCHES: "false"}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(_NO_DATA_BATCHES, previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
+def data_batches_only(spark: SparkSession):
+    """Start streams without the extra batches Spark runs only to advance the watermark."""
+    return stream_settings(spark)
+
+
 RAW_CALL_COLUMNS = [f.name for f in SCHEMAS["collection_calls"].fields]
 
 
@@ -97,9 +111,9 @@ def call_monitor(kept: DataFrame) -> DataFrame:
 
 
 def run_call_monitor(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                     lateness_days: int = 30) -> DataFrame:
+                     lateness_days: int = 30, state_partitions: int | None = None) -> DataFrame:
     """Process every report not yet processed, then return the monitor over all kept calls."""
-    with data_batches_only(spark):
+    with stream_settings(spark, state_partitions):
         query = start_call_monitor_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness_days)
     query.awaitTermination()
     return call_monitor(spark.read.parquet(sink_dir))
