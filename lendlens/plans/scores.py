@@ -16,15 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import lit_date, month_label, month_start, shift_months, utc_date
+from ..functions.dates import lit_date, month_start, utc_date
 from ..functions.numbers import band, band_index, count_if, pct, safe_ratio
 from ..operators.ranking import auc_ks, bin_by_edges, equal_frequency_edges, nearest_rank_quantiles
-from ..operators.relational import asc, desc, top_row, unpivot_long
+from ..operators.relational import asc, desc, top_row
 from ..sources.schemas import FEATURE_COLUMNS
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
 from . import stages
-from .common import AS_OF, write_stage
+from .common import write_stage
 
 ALLOWED_SPLITS = ["train", "test", "oot", "production"]
 UNIFIED_COLUMNS = [
