@@ -174,3 +174,33 @@ def test_campaign_lookback_prefers_previous_month(spark):
     # Listed in months -1 and +1 only: month -1 wins; the weekly list's score bin counts as null.
     assert row.campaign_segment == "Weekly" and row.lookback_offset == "-1"
     assert row.ews_calibrated_scores_bin == "2" and row.risk_group == "LOW"
+
+
+def test_skew_join_equals_plain_join_with_a_hot_key(spark):
+    from lendlens.operators.skew import hot_keys, skew_join
+
+    # One made-up key holds half of the rows of the large side.
+    big = spark.range(0, 2000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("HOT", "h1"), ("HOT", "h2"), ("1", "a"), ("3", "b"), ("999", "z")], "k string, w string")
+    assert [r.k for r in hot_keys(big, ["k"]).collect()] == ["HOT"]
+    for how in ("inner", "left"):
+        salted = skew_join(big, small, ["k"], how=how)
+        plain = big.join(small, ["k"], how)
+        assert salted.columns == plain.columns
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_top_row_with_a_hot_key_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise((F.col("id") % 40).cast("string")).alias("k"),
+        (F.col("id") % 97).alias("score"), F.col("id"),
+    )
+    got = top_row(df, ["k"], [desc("score"), asc("id")])
+    w = Window.partitionBy("k").orderBy(F.col("score").desc(), F.col("id"))
+    want = df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
