@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,23 +56,41 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -50, 50)))
 
 
-def telling_terms(toxic: list[set[str]], unlabelled: list[set[str]], evidence: float = _EVIDENCE) -> tuple[list[str], float]:
+@dataclass
+class _WordLists:
+    """Word lists that stay in Arrow memory and are decoded one at a time."""
+
+    column: pa.ChunkedArray
+
+    def __iter__(self) -> Iterator[list[str]]:
+        return (words.as_py() for words in self.column)
+
+
+def occurrences(toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Terms that several toxic texts hold, the text and term of every occurrence, and which texts are known to be toxic."""
+    seen = Counter(t for words in toxic for t in terms(words))
+    names = sorted(t for t, count in seen.items() if count >= _LEAST_TEXTS)
+    place, known = {t: k for k, t in enumerate(names)}, []
+    rows = []
+    for group, is_toxic in ((toxic, True), (unlabelled, False)):
+        for words in group:
+            rows.append(np.array([place[t] for t in terms(words) & place.keys()], dtype=np.int32))
+            known.append(is_toxic)
+    return names, np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.empty(0, dtype=np.int32), *rows]), np.array(known, dtype=bool)
+
+
+def telling_terms(row: np.ndarray, column: np.ndarray, known: np.ndarray, size: int, evidence: float = _EVIDENCE) -> tuple[list[int], float]:
     """Terms that explain why texts are toxic, and the toxic share of the unlabelled texts.
 
     Terms of toxic text only are as much rarer elsewhere as toxic texts are; that ratio, taken over the most telling terms, is the share.  Terms are
     picked by a likelihood-ratio test, and texts that hold a picked term are set aside before the next pick, so words that merely
     stand beside a telling one are left out.  No term may be much more frequent in unlabelled text than toxic text explains.
     """
-    seen = Counter(t for found in toxic for t in found)
-    names = sorted(t for t, count in seen.items() if count >= _LEAST_TEXTS)
-    place = {t: k for k, t in enumerate(names)}
-    rows = [[place[t] for t in found & place.keys()] for found in (*toxic, *unlabelled)]
-    row, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([c for r in rows for c in r], dtype=np.int64)
-    known, open_ = np.arange(len(rows)) < len(toxic), np.ones(len(rows), dtype=bool)
+    open_ = np.ones(len(known), dtype=bool)
     picked, prior, allowed = [], 0.0, None
-    while names and (open_ & known).any() and (open_ & ~known).any():
+    while size and (open_ & known).any() and (open_ & ~known).any():
         n, m = (open_ & known).sum(), (open_ & ~known).sum()
-        a, b = (np.bincount(column[(open_ & group)[row]], minlength=len(names)).astype(float) for group in (known, ~known))
+        a, b = (np.bincount(column[(open_ & group)[row]], minlength=size).astype(float) for group in (known, ~known))
         gain = np.where(a / n > b / m, 2 * (_gain(a, n, (a + b) / (n + m)) + _gain(b, m, (a + b) / (n + m))), 0)
         if allowed is None:
             best = np.argsort(-gain, kind="stable")[:50]
@@ -80,7 +99,7 @@ def telling_terms(toxic: list[set[str]], unlabelled: list[set[str]], evidence: f
         term = int(np.argmax(np.where(allowed, gain, 0)))
         if not allowed[term] or gain[term] < evidence:
             break
-        picked.append(names[term])
+        picked.append(term)
         open_[row[column == term]] = False
     return picked, min(max(prior, 1e-3), 0.5)
 
@@ -91,25 +110,27 @@ def _gain(count: np.ndarray, size: int, rate: np.ndarray) -> np.ndarray:
         return np.where(count > 0, count * np.log(count / (size * rate)), 0) + np.where(count < size, (size - count) * np.log((size - count) / (size * (1 - rate))), 0)
 
 
-def fit(toxic: list[set[str]], unlabelled: list[set[str]], steps: int = 300, rate: float = 0.1, decay: float = 1e-5) -> ToxicityModel:
+def fit(toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]], steps: int = 300, rate: float = 0.1, decay: float = 1e-5) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk of the sigmoid loss by gradient steps (Adam) over all data.
 
-    The score of a text without known terms stays fixed.
+    Each text is given by its distinct words.  The score of a text without known terms stays fixed.
     """
-    names, prior = telling_terms(toxic, unlabelled)
-    if not names:
+    names, row, column, known = occurrences(toxic, unlabelled)
+    picked, prior = telling_terms(row, column, known, len(names))
+    if not picked:
         return ToxicityModel({}, _BIAS)
-    place = {t: k + 1 for k, t in enumerate(names)}
-    rows = [[0, *(place[t] for t in sorted(found & place.keys()))] for found in [*toxic, *unlabelled]]
-    row, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([c for r in rows for c in r], dtype=np.int64)
-    known = np.arange(len(rows)) < len(toxic)
+    place = np.zeros(len(names), dtype=np.int64)
+    place[picked] = np.arange(1, len(picked) + 1)
+    used = place[column] > 0
+    row, column = np.concatenate([np.arange(len(known)), row[used]]), np.concatenate([np.zeros(len(known), dtype=np.int64), place[column[used]]])
+    names, n, m = [names[k] for k in picked], known.sum(), (~known).sum()
     weights, mean, square = np.zeros(len(names) + 1), 0.0, 0.0
     weights[0] = _BIAS
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[column], len(rows)), -50, 50)))
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[column], len(known)), -50, 50)))
         clean_risk = p[~known].mean() - prior * p[known].mean()
-        clean_slope = np.where(known, -prior / len(toxic), 1 / len(unlabelled))
-        slope = p * (1 - p) * ((clean_slope if clean_risk > 0 else 0) - np.where(known, prior / len(toxic), 0))
+        clean_slope = np.where(known, -prior / n, 1 / m)
+        slope = p * (1 - p) * ((clean_slope if clean_risk > 0 else 0) - np.where(known, prior / n, 0))
         gradient = np.bincount(column, slope[row], len(weights)) + decay * weights
         gradient[0] = 0
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -135,9 +156,9 @@ def train(documents: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC,
     others = documents.select("doc_id").where("doc_id is not null").orderBy(order, "doc_id").limit(most_unlabelled)
     sample = toxic.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
-    found = texts.mapInArrow(_word_sets, "toxic boolean, words array<string>").toArrow().to_pydict()
-    sets = [(is_toxic, terms(words)) for is_toxic, words in sorted(zip(found["toxic"], found["words"], strict=True))]
-    return fit([s for t, s in sets if t], [s for t, s in sets if not t])
+    found = texts.mapInArrow(_word_sets, "toxic boolean, words array<string>").toArrow().sort_by("toxic")
+    is_toxic = found.column("toxic")
+    return fit(*(_WordLists(found.filter(mask).column("words")) for mask in (is_toxic, pc.invert(is_toxic))))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

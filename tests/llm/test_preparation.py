@@ -134,7 +134,7 @@ def test_toxicity_of_held_out_documents(spark, large):
 
 
 def test_toxicity_risk_is_bounded_and_empty_texts_score_low():
-    toxic, clean = [{"bad ", f"x{k} "} for k in range(40)], [{f"y{k} "} for k in range(360)] + [{"bad ", f"z{k} "} for k in range(40)]
+    toxic, clean = [{"bad", f"x{k}"} for k in range(40)], [{f"y{k}"} for k in range(360)] + [{"bad", f"z{k}"} for k in range(40)]
     model = toxicity.fit(toxic, clean)
     low, high, none = model.scores(["fine", "BAD news", None])
     assert low < 0.2 and none == low and high > 0.8
