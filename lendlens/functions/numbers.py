@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from .dates import ColumnOrName, col
 
 
+def money_sum(*amounts: str | Column) -> Column:
+    """Sum of decimal(38,9) amounts that keeps all nine decimals (Spark's own sum of two such amounts rounds to eight)."""
+    first, *rest = [(F.col(a) if isinstance(a, str) else a).cast("decimal(37,9)") for a in amounts]
+    for amount in rest:
+        first = (first + amount).cast("decimal(37,9)")
+    return first.cast("decimal(38,9)")
+
+
 def safe_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
     """num / den as double; null when den is 0 or null."""
     return F.try_divide(col(num).cast("double"), F.nullif(col(den).cast("double"), F.lit(0.0)))

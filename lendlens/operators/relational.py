@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.store import materialize
+
 
 @dataclass(frozen=True)
 class By:
@@ -160,11 +162,13 @@ def global_row_number(df: DataFrame, order: Sequence[By], name: str = "rank", pa
 
     Rows are range-partitioned on the order (a distributed sort), numbered
     within their range, and shifted by the row count of all earlier ranges.
+    The ranges are stored first: Spark samples their borders anew on every
+    pass, and numbers and offsets must come from the same ones.
     ``order`` must be total (end with a unique key) for the numbers to repeat.
     """
     cols = _window_order(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -146,7 +146,7 @@ CLEAN_COLUMNS = [
 
 def loan_due_dates(vintage: DataFrame) -> DataFrame:
     """Per loan: start and first due date of its month-on-book-zero row; due falls back to start + 1 month."""
-    mob0 = current_vintage(vintage).where(F.col("mob") == 0)
+    mob0 = current_vintage(vintage, "mob", "start_date", "first_due_date").where(F.col("mob") == 0)
     first = top_row(mob0.select("deal_reference", "business_date", "start_date", "first_due_date"),
                     ["deal_reference"], [asc("business_date")])
     return first.select(
@@ -157,7 +157,9 @@ def loan_due_dates(vintage: DataFrame) -> DataFrame:
 
 def collection_cohort(vintage: DataFrame, customers: DataFrame, lists: DataFrame, max_due_day: int = 10) -> DataFrame:
     """First-month drawdowns with a due day of at most ``max_due_day``, partner flag and start-month risk score."""
-    mob0 = current_vintage(vintage).where(
+    mob0 = current_vintage(
+        vintage, "mob", "start_date", "facility_start_date", "first_due_date", "lfs_customer_id", "facility_reference", "plafond"
+    ).where(
         (F.col("mob") == 0)
         & (month_start("start_date") == month_start("facility_start_date"))
         & F.col("first_due_date").isNotNull()
@@ -484,7 +486,7 @@ def outcome_by_timing(features: DataFrame) -> DataFrame:
 
 def latest_loan_state(vintage: DataFrame) -> DataFrame:
     """Each loan's newest current vintage row: status and DPD as of the latest date."""
-    cur = current_vintage(vintage).select("deal_reference", "business_date", "loaded_at", "loan_status", "dpd",
+    cur = current_vintage(vintage, "loan_status", "dpd", "outstanding_balance", "plafond").select("deal_reference", "business_date", "loaded_at", "loan_status", "dpd",
                                           "outstanding_balance", "plafond")
     return top_row(cur, ["deal_reference"], [desc("business_date"), desc("loaded_at")])
 
@@ -585,7 +587,7 @@ def collection_cost_benefit(features: DataFrame, detail: DataFrame, call_cost: f
 def calls_around_closure(vintage: DataFrame, calls: DataFrame) -> DataFrame:
     """Distinct call days before and after each closed loan's closing date."""
     closed = top_row(
-        current_vintage(vintage).where((F.col("loan_status") == "CLOSED") & F.col("closed_date").isNotNull())
+        current_vintage(vintage, "loan_status", "closed_date").where((F.col("loan_status") == "CLOSED") & F.col("closed_date").isNotNull())
         .select("deal_reference", "business_date", "closed_date"),
         ["deal_reference"], [asc("business_date")],
     ).select("deal_reference", "closed_date")

@@ -16,11 +16,14 @@ AS_OF = dt.date(2026, 1, 5)
 REPORT_START = dt.date(2025, 1, 1)
 
 
-def current_vintage(vintage: DataFrame) -> DataFrame:
+def current_vintage(vintage: DataFrame, *columns: str) -> DataFrame:
     """The vintage panel as last loaded: per (deal_reference, business_date) the row with the greatest loaded_at.
 
     A loan-date may be loaded again with corrected values; exact repeats collapse.
+    With ``columns``, only they and the keys are read and kept.
     """
+    if columns:
+        vintage = vintage.select(*dict.fromkeys(["deal_reference", "business_date", "loaded_at", *columns]))
     return top_row(vintage, ["deal_reference", "business_date"], [desc("loaded_at")])
 
 

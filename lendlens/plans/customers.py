@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import lit_date, month_diff, month_first_day, month_last_day, week_start_monday, year_diff
-from ..functions.numbers import band, count_if, pct, safe_ratio
+from ..functions.numbers import band, count_if, money_sum, pct, safe_ratio
 from ..operators.relational import asc, desc, global_row_number, top_row
 from ..sources.tables import LendingData
 from .common import person_links
@@ -140,7 +140,7 @@ def balance_history(balances: DataFrame, customers: DataFrame) -> DataFrame:
     onboard = customers.groupBy("customer_id").agg(F.min("customer_start_date").alias("_start"))
     out = rows.withColumn("prev_balance", F.lag("balance").over(w)).join(onboard, ["customer_id"], "left")
     return out.select("account_number", "full_date", "customer_id", "balance", "prev_balance",
-                      (F.col("balance") - F.col("prev_balance")).alias("change"),
+                      money_sum("balance", -F.col("prev_balance")).alias("change"),
                       F.datediff("full_date", "_start").cast("bigint").alias("days_since_onboarding"))
 
 
@@ -321,11 +321,11 @@ def balance_reconciliation(balances: DataFrame, transactions: DataFrame, start:
     ).groupBy("account_number").agg(F.sum(signed).alias("_net"))
     out = bal.join(txn, ["account_number"], "left")
     zero = F.lit(0).cast("decimal(38,9)")
-    change = F.coalesce("end_balance", zero) - F.coalesce("start_balance", zero)
+    change = money_sum(F.coalesce("end_balance", zero), -F.coalesce("start_balance", zero))
     net = F.coalesce("_net", zero)
-    return out.select("account_number", "start_balance", "end_balance", change.cast("decimal(38,9)").alias("balance_change"),
-                      net.cast("decimal(38,9)").alias("net_txn"), (change - net).cast("decimal(38,9)").alias("difference"),
-                      ((change - net) == 0).alias("matched"))
+    return out.select("account_number", "start_balance", "end_balance", change.alias("balance_change"),
+                      net.cast("decimal(38,9)").alias("net_txn"), money_sum(change, -net).alias("difference"),
+                      (change == net).alias("matched"))
 
 
 # ---------------------------------------------------------------- table-folder entry points

@@ -90,20 +90,13 @@ def offer_current_upsert(spark: SparkSession, offers: DataFrame, table: str, sto
                          up_to: dt.date | None = None) -> DataFrame:
     """Upsert offer versions into stored table ``table`` and return the current (non-deleted) offers.
 
-    Only versions with business_date on or after the stored high-water mark are
-    read (the last merged day is re-read in case it arrived partly).  The new
-    state is written as a new table version and becomes current only once it
+    All versions are read, because an offer can arrive late under an older
+    business_date; merging a version again changes nothing.  The new state is written as a new table version and becomes current only once it
     is complete, so a stop mid-merge loses nothing and a rerun repeats nothing.
     """
     store = store or StageStore(spark)
     stored = store.read(table) if store.exists(table) else None
-    batch = offers
-    if stored is not None:
-        mark = stored.agg(F.max("last_seen_date")).first()[0]
-        if mark is not None:
-            batch = batch.where(F.col("business_date") >= F.lit(mark))
-    if up_to is not None:
-        batch = batch.where(F.col("business_date") <= F.lit(up_to))
+    batch = offers if up_to is None else offers.where(F.col("business_date") <= F.lit(up_to))
     merged = store.replace(table, merge_offer_versions(stored, batch))
     return merged.where(~F.coalesce(F.col("is_deleted"), F.lit(False))).select(*OFFER_CURRENT_COLUMNS)
 

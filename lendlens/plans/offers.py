@@ -313,7 +313,9 @@ def campaign_segmentation(snapshot: DataFrame, lists: DataFrame) -> DataFrame:
 
 def facility_originations(vintage: DataFrame, start: dt.date = REPORT_START) -> DataFrame:
     """Month-on-book-zero drawdowns per (customer, deal type, facility start): limit, drawn, first utilisation."""
-    current = current_vintage(vintage).where((F.col("mob") == 0) & (F.col("facility_start_date") >= lit_date(start)))
+    current = current_vintage(
+        vintage, "mob", "facility_start_date", "lfs_customer_id", "deal_type", "plafond_facility", "plafond", "outstanding_balance"
+    ).where((F.col("mob") == 0) & (F.col("facility_start_date") >= lit_date(start)))
     agg = current.groupBy("lfs_customer_id", "deal_type", "facility_start_date").agg(
         F.max("plafond_facility").alias("plafond_facility"),
         F.sum("plafond").alias("plafond"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import is_month_end, month_diff, month_label, month_start
-from ..functions.numbers import band_index, count_if, pct, safe_ratio
+from ..functions.numbers import band_index, count_if, money_sum, pct, safe_ratio
 from ..operators.relational import desc, top_row
 from ..sources.tables import LendingData
 from .common import current_vintage, write_stage
@@ -38,7 +38,7 @@ def collectability_grade(dpd="dpd"):
 
 
 def active_rows(vintage: DataFrame) -> DataFrame:
-    return current_vintage(vintage).where(F.col("loan_status") == "ACTIVE")
+    return current_vintage(vintage, "loan_status", "dpd", "outstanding_balance", "deal_type").where(F.col("loan_status") == "ACTIVE")
 
 
 def dpd_bucket_counts(vintage: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def with_dpd_ever(current: DataFrame) -> DataFrame:
 
 def facility_loan_rollup(vintage: DataFrame) -> DataFrame:
     """Per facility and date: active loans, newest active start, accounts ever, worst DPD and balances past thresholds."""
-    rows = with_dpd_ever(current_vintage(vintage))
+    rows = with_dpd_ever(current_vintage(vintage, "facility_reference", "loan_status", "start_date", "dpd", "outstanding_balance",
+                                         "ckpn_drawn", "ckpn_undrawn"))
     first_seen = rows.groupBy("facility_reference", "deal_reference").agg(F.min("business_date").alias("business_date"))
     new_loans = first_seen.groupBy("facility_reference", "business_date").agg(F.count(F.lit(1)).alias("_new"))
     active = F.col("loan_status") == "ACTIVE"
@@ -73,7 +74,7 @@ def facility_loan_rollup(vintage: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("dpd_ever") > x, F.col("balance")).otherwise(F.lit(0))).alias(f"bal_{x}dpd_ever")
           for x in BALANCE_THRESHOLDS],
         F.sum("balance").alias("outstanding"),
-        F.sum(F.coalesce("ckpn_drawn", F.lit(0)) + F.coalesce("ckpn_undrawn", F.lit(0))).alias("provision"),
+        F.sum(money_sum(F.coalesce("ckpn_drawn", F.lit(0)), F.coalesce("ckpn_undrawn", F.lit(0)))).alias("provision"),
     )
     w = Window.partitionBy("facility_reference").orderBy("business_date").rowsBetween(Window.unboundedPreceding, 0)
     with_new = agg.join(new_loans, ["facility_reference", "business_date"], "left")
@@ -88,14 +89,14 @@ ROLLUP_COLUMNS = [
 
 def writeoff_recovery(vintage: DataFrame) -> DataFrame:
     """Write-offs per facility in their own month (signs flipped), with lifetime totals per facility."""
-    wo = current_vintage(vintage).where(F.col("writeoff_date").isNotNull())
+    wo = current_vintage(vintage, "facility_reference", "writeoff_date", "principal_wo", "interest_wo", "ytd_recovery").where(F.col("writeoff_date").isNotNull())
     in_month = wo.where(month_start("business_date") == month_start("writeoff_date"))
     monthly = in_month.groupBy("facility_reference", month_label("writeoff_date").alias("wo_month")).agg(
         F.countDistinct("deal_reference").cast("bigint").alias("wo_count"),
         (-F.sum("principal_wo")).alias("principal"),
         (-F.sum("interest_wo")).alias("interest"),
         F.sum(F.coalesce("ytd_recovery", F.lit(0))).alias("recovery"),
-    ).withColumn("wo_amount", F.col("principal") + F.col("interest"))
+    ).withColumn("wo_amount", money_sum("principal", "interest"))
     latest = top_row(wo.select("deal_reference", "facility_reference", "business_date", "ytd_recovery"),
                      ["deal_reference"], [desc("business_date")])
     lifetime_rec = latest.groupBy("facility_reference").agg(
@@ -110,13 +111,13 @@ def writeoff_recovery(vintage: DataFrame) -> DataFrame:
 
 def provision_volume(vintage: DataFrame) -> DataFrame:
     """Drawn plus undrawn loss provision per date and deal type (nulls as zero)."""
-    rows = current_vintage(vintage)
+    rows = current_vintage(vintage, "deal_type", "ckpn_drawn", "ckpn_undrawn")
     drawn = F.sum(F.coalesce("ckpn_drawn", F.lit(0)))
     undrawn = F.sum(F.coalesce("ckpn_undrawn", F.lit(0)))
     agg = rows.groupBy("business_date", "deal_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"), drawn.alias("drawn"), undrawn.alias("undrawn")
     )
-    return agg.withColumn("provision", F.col("drawn") + F.col("undrawn"))
+    return agg.withColumn("provision", money_sum("drawn", "undrawn"))
 
 
 def cost_of_credit_mart(facilities: DataFrame, vintage: DataFrame, customers: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def cost_of_credit_mart(facilities: DataFrame, vintage: DataFrame, customers: Da
     )
     rollup = facility_loan_rollup(vintage).select("facility_reference", "business_date", "active_loans", "worst_dpd",
                                                   "outstanding", "provision", "bal_30dpd", "bal_30dpd_ever")
-    current = current_vintage(vintage)
+    current = current_vintage(vintage, "facility_reference", "writeoff_date")
     first_wo = current.where(F.col("writeoff_date").isNotNull()).groupBy("facility_reference").agg(
         F.min("writeoff_date").alias("_first_wo")
     )
@@ -166,7 +167,7 @@ def cost_of_credit_mart(facilities: DataFrame, vintage: DataFrame, customers: Da
 
 def delinquency_panel(vintage: DataFrame) -> DataFrame:
     """Loan x date: worst DPD so far, threshold flags and balances now and ever, new or repeat borrower."""
-    rows = with_dpd_ever(current_vintage(vintage))
+    rows = with_dpd_ever(current_vintage(vintage, "lfs_customer_id", "start_date", "dpd", "outstanding_balance", "loan_status", "mob"))
     first_start = rows.groupBy("lfs_customer_id").agg(F.min("start_date").alias("_first_start"))
     joined = rows.join(first_start, ["lfs_customer_id"], "left")
     cols = []
@@ -205,7 +206,7 @@ def vintage_curves(vintage: DataFrame, default_dpd: int = 30) -> DataFrame:
 
 def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
     """Month-to-month transitions from an active DPD bucket to the next month-end state."""
-    rows = current_vintage(vintage).where(is_month_end("business_date"))
+    rows = current_vintage(vintage, "loan_status", "dpd").where(is_month_end("business_date"))
     last = rows.agg(F.max("business_date").alias("_last"))
     frm = rows.where(F.col("loan_status") == "ACTIVE").select(
         "deal_reference", "business_date", dpd_buckets().alias("from_bucket")
@@ -247,7 +248,7 @@ def loan_to_deposit(vintage: DataFrame, balances: DataFrame) -> DataFrame:
     deposits = balances.distinct().where(
         F.col("account_type").isin("SAVINGS", "TIME_DEPOSIT") & (F.col("currency_code") == "IDR")
     ).groupBy(F.col("full_date").alias("date")).agg(F.sum("total_balance").alias("deposits"))
-    vint_dates = current_vintage(vintage).select(F.col("business_date").alias("date")).distinct()
+    vint_dates = vintage.select(F.col("business_date").alias("date")).distinct()
     bal_dates = balances.select(F.col("full_date").alias("date")).distinct()
     dates = vint_dates.join(bal_dates, ["date"], "inner")
     out = dates.join(loans, ["date"], "left").join(deposits, ["date"], "left")

@@ -262,7 +262,7 @@ def dq_compare_tables(facilities: DataFrame, vintage: DataFrame) -> DataFrame:
     """Facilities per date only in the master, only in the vintage panel, in both, and with differing limits."""
     left = facilities.select("facility_reference", "business_date", "plafond_awal").distinct().groupBy(
         "facility_reference", "business_date").agg(F.max("plafond_awal").alias("plafond_awal"), F.lit(True).alias("_l"))
-    right = current_vintage(vintage).groupBy("facility_reference", "business_date").agg(
+    right = current_vintage(vintage, "facility_reference", "plafond_facility").groupBy("facility_reference", "business_date").agg(
         F.max("plafond_facility").alias("plafond_facility"), F.lit(True).alias("_r")
     )
     both = left.join(right, ["facility_reference", "business_date"], "full")

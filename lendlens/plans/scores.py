@@ -531,6 +531,9 @@ class ScoreValidationError(AssertionError):
     """Raised after the check table is written when any score check fails."""
 
 
+SCORE_CHECKS = ["unique_key", "months_present", "bin_share", "rising_takeup", "score_range", "label_values", "dropped_keys"]
+
+
 def score_table_validation(scores: DataFrame, low: float = 5.0, high: float = 20.0) -> DataFrame:
     """Seven checks per run on the unified score table; status PASS when the check's value is 0."""
     unified = score_unify(scores)
@@ -575,7 +578,7 @@ def score_table_validation(scores: DataFrame, low: float = 5.0, high: float = 20
     for p in parts[1:]:
         out = out.unionByName(p.select("model_run", "check", "value"))
     # Checks with no offending rows produce no group; fill them in as 0.
-    grid = runs.crossJoin(F.broadcast(out.select("check").distinct()))
+    grid = runs.withColumn("check", F.explode(F.array(*[F.lit(name) for name in SCORE_CHECKS])))
     full = grid.join(out, ["model_run", "check"], "left").select(
         "model_run", "check", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
     )

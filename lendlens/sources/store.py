@@ -22,6 +22,8 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,26 +77,48 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
+    """Write a small file under a new name and move it over ``path``, so readers see the old text or the new one."""
+    fs, fresh = _hadoop_fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    replace = getattr(hadoop, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = replace
+    target = hadoop.Path(path)
+    hadoop.FileContext.getFileContext(fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(fresh), fs.makeQualified(target), options)
+
+
+@cache
+def _code_version() -> str:
+    """Hash of the library modules that stages are built with."""
+    package = Path(__file__).resolve().parent.parent
+    modules = sorted(m for part in ("functions", "operators", "plans", "sources", "streaming") for m in (package / part).glob("*.py"))
+    return hashlib.sha256(b"".join(m.read_bytes() for m in modules)).hexdigest()
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
-    """Hash of the input files' sizes and modification times plus the parameters."""
+    """Hash of every input file's path, size and modification time, of the parameters, and of the library's code.
+
+    A file rewritten inside a table folder, or a changed job, therefore never finds an old stage.
+    """
     parts = []
     for p in sorted(paths):
         fs, jpath = _hadoop_fs(spark, p)
-        if fs.exists(jpath):
-            status = fs.getFileStatus(jpath)
-            size = fs.getContentSummary(jpath).getLength() if status.isDirectory() else status.getLen()
-            parts.append(f"{p}:{size}:{status.getModificationTime()}")
-        else:
+        if not fs.exists(jpath):
             parts.append(f"{p}:missing")
-    blob = json.dumps({"inputs": parts, "params": params}, sort_keys=True, default=str)
+            continue
+        files = fs.listFiles(jpath, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        parts.extend(sorted(found))
+    blob = json.dumps({"inputs": parts, "params": params, "code": _code_version()}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
 
@@ -116,6 +140,8 @@ class StageStore:
 
     def _current(self, name: str) -> str | None:
         version = _read_text(self.spark, f"{self.path(name)}/_CURRENT")
+        if version is None and path_exists(self.spark, f"{self.path(name)}/_CURRENT"):
+            raise ValueError(f"the pointer file of stage table {name!r} is empty")
         return f"{self.path(name)}/{version}" if version else None
 
     def exists(self, name: str) -> bool:
