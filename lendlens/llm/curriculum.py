@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lendlens.llm.shared import stored, table
+from lendlens.llm.shared import bound, stored, table
 
 Schedule = Sequence[tuple[float, float]]
 MOST_PASSES = 3
@@ -65,11 +65,14 @@ def _segments(schedule: Schedule) -> list[tuple]:
 
 def _time_of(share: Column, segments: Column) -> Column:
     """The time by which the given share of a source's demand has been met."""
-    at = F.coalesce(F.get(F.filter(segments, lambda s: s["high"] >= share), F.lit(0)), F.get(segments, F.size(segments) - 1))
-    inside = F.least(F.greatest((share - at["low"]) / (at["high"] - at["low"]), F.lit(0.0)), F.lit(1.0))
-    rise = at["last"] - at["first"]
-    part = F.when(rise == 0, inside).otherwise((F.sqrt(at["first"] ** 2 + rise * (at["first"] + at["last"]) * inside) - at["first"]) / F.nullif(rise, F.lit(0.0)))
-    return at["start"] + at["length"] * part
+
+    def inside(at: Column) -> Column:
+        part = F.least(F.greatest((share - at["low"]) / (at["high"] - at["low"]), F.lit(0.0)), F.lit(1.0))
+        rise = at["last"] - at["first"]
+        curved = (F.sqrt(at["first"] ** 2 + rise * (at["first"] + at["last"]) * part) - at["first"]) / F.nullif(rise, F.lit(0.0))
+        return at["start"] + at["length"] * F.when(rise == 0, part).otherwise(curved)
+
+    return bound(F.coalesce(F.get(F.filter(segments, lambda s: s["high"] >= share), F.lit(0)), F.get(segments, F.size(segments) - 1)), inside)
 
 
 def curriculum(documents: DataFrame, schedules: Mapping[object, Schedule], most_passes: int = MOST_PASSES) -> DataFrame:
@@ -101,7 +104,7 @@ def curriculum(documents: DataFrame, schedules: Mapping[object, Schedule], most_
         start = number * F.col("source_size") + F.col("_start")
         read = F.greatest(F.least(F.round("target").cast("long") - start, F.col("size")), F.lit(0).cast("long"))
         share = F.coalesce((start + read / 2) / F.nullif("target", F.lit(0.0)), F.lit(0.0))
-        return F.struct(F.coalesce(_time_of(share, F.col("_segments")), F.lit(0.0)).alias("time"), read.alias("words"))
+        return F.struct(F.coalesce(bound(share, lambda s: _time_of(s, F.col("_segments"))), F.lit(0.0)).alias("time"), read.alias("words"))
 
     visits = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_passes)), visit), lambda v: v["words"] > 0)
     visits = F.when(F.col("size") == 0, F.array(visit(F.lit(0)))).otherwise(visits)
