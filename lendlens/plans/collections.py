@@ -17,7 +17,9 @@ instead of through Spark's row-multiplying distinct expansion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_diff, month_label, month_start, utc_date
@@ -28,7 +30,7 @@ from ..operators.skew import skew_join
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
 from . import stages
-from .common import current_vintage, person_links, write_stage
+from .common import AS_OF, current_vintage, person_links, write_stage
 from .scores import risk_score_bands
 
 # Vendor call outcomes (matched on the trimmed, upper-cased status) by outcome group.
@@ -555,11 +557,59 @@ def collector_ranking(detail: DataFrame, min_calls: int = 100) -> DataFrame:
         F.sum("_p").cast("bigint").alias("pickups"),
     ).where(F.col("total_calls") >= min_calls)
     rate = agg.withColumn("pickup_rate_pct", pct("pickups", "total_calls", 2))
-    from pyspark.sql import Window
+    # Rates have two decimals, so at most 10,001 of them are ranked, however many collectors there are.
+    ranks = rate.select("pickup_rate_pct").distinct().withColumn(
+        "rank_pickup", F.row_number().over(Window.orderBy(F.col("pickup_rate_pct").desc())).cast("bigint")
+    )
+    return rate.join(F.broadcast(ranks), ["pickup_rate_pct"]).select(*rate.columns, "rank_pickup")
+
+
+# Call limit of each priority tier.
+CALL_LIMITS = {"P0": 15, "P1": 10, "P2": 5, "P3": 0}
+LARGE_DEBT, SMALL_DEBT = 20_000_000, 5_000_000
+# Risk groups from safest to riskiest; of equally new ones the riskiest counts.
+RISK_GROUPS = ["LOW", "MEDIUM", "HIGH"]
+
+
+def collection_call_plan(vintage: DataFrame, calls: DataFrame, lists: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per borrower with overdue loans: debt, calls so far, priority tier and calls left.
 
-    return rate.withColumn(
-        "rank_pickup", F.dense_rank().over(Window.orderBy(F.col("pickup_rate_pct").desc())).cast("bigint")
+    Calls are reduced to one row per loan before they meet the loans, so a much-called loan costs one row.
+    """
+    until = vintage.where(F.col("business_date") <= F.lit(as_of))
+    last = until.agg(F.max("business_date").alias("business_date"))
+    overdue = current_vintage(until.join(F.broadcast(last), ["business_date"]), "lfs_customer_id", "loan_status", "dpd", "plafond").where(
+        (F.col("loan_status") == "ACTIVE") & (F.col("dpd") > 0))
+    refused = F.coalesce(F.upper(F.trim("status")).isin("INVALID NUMBER", "REFUSE TO PAY"), F.lit(False))
+    called = call_detail_clean(calls).where(F.col("call_day") <= F.lit(as_of)).groupBy("deal_reference").agg(
+        F.count(F.lit(1)).alias("_calls"), F.max(F.col("status_category").isin(*PICKUP_GROUPS)).alias("_reached"),
+        F.max(F.struct("call_day", refused.alias("refused"))).alias("_last"))
+    debts = overdue.join(called, ["deal_reference"], "left").groupBy("lfs_customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("overdue_loans"), F.sum("plafond").alias("amount"), F.max("dpd").cast("bigint").alias("worst_dpd"),
+        F.coalesce(F.sum("_calls"), F.lit(0)).cast("bigint").alias("calls"), F.coalesce(F.max("_reached"), F.lit(False)).alias("reached"),
+        F.max("_last").alias("_last"))
+
+    rank = F.array_position(F.array(*[F.lit(g) for g in RISK_GROUPS]), F.col("risk_group"))
+    newest = lists.where(F.col("risk_group").isNotNull() & (F.col("business_date") <= F.lit(as_of))).groupBy("customer_id").agg(
+        F.max(F.struct("business_date", rank.alias("rank"), "risk_group")).alias("_risk"))
+    links = person_links(customers)
+    persons = newest.join(links, ["customer_id"]).groupBy("id_number").agg(F.max("_risk").alias("_risk"))
+    risks = links.join(persons, ["id_number"]).groupBy(F.col("customer_id").alias("lfs_customer_id")).agg(F.max("_risk").alias("_risk"))
+
+    amount, risk = F.col("amount"), F.col("risk_group")
+    tier = (
+        F.when(F.col("_last.refused"), "P3").when((amount > LARGE_DEBT) & F.col("reached") & (risk == "HIGH"), "P0")
+        .when((amount < SMALL_DEBT) & (F.col("calls") > 0) & ~F.col("reached") & (risk == "LOW"), "P2").otherwise("P1")
     )
+    limit = F.create_map(*[F.lit(x) for pair in CALL_LIMITS.items() for x in pair])[F.col("tier")]
+    return debts.join(risks, ["lfs_customer_id"], "left").withColumn("risk_group", F.coalesce("_risk.risk_group", F.lit("MEDIUM"))).withColumn("tier", tier).select(
+        "lfs_customer_id", "overdue_loans", "amount", "worst_dpd", "calls", "reached", "risk_group", "tier",
+        F.greatest(limit - F.col("calls"), F.lit(0)).cast("bigint").alias("calls_left"))
+
+
+def build_collection_call_plan(spark: SparkSession, root: str) -> DataFrame:
+    d = LendingData(spark, root)
+    return write_stage(spark, "collection_call_plan", collection_call_plan(d.vintage, d.calls, d.lists, d.customers))
 
 
 LOAN_SIZE_EDGES = [500_000, 1_000_000]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def person_links(customers: DataFrame) -> DataFrame:
     )
 
 
-def write_stage(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's result as the current version of table ``name`` and return the stored rows."""
-    return StageStore(spark).replace(name, df, partition_by=partition_by)
+def write_stage(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write a job's result as the current version of table ``name``, once ``check`` accepts it, and return the stored rows."""
+    return StageStore(spark).replace(name, df, partition_by=partition_by, check=check)

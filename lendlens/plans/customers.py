@@ -9,11 +9,12 @@ person is safe; anything per customer over time is aggregated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import lit_date, month_diff, month_first_day, month_last_day, week_start_monday, year_diff
+from ..functions.dates import is_month_end, lit_date, month_diff, month_first_day, month_label, month_last_day, month_start, week_start_monday, year_diff
 from ..functions.numbers import band, count_if, money_sum, pct, safe_ratio
 from ..operators.relational import asc, desc, global_row_number, top_row
 from ..sources.tables import LendingData
@@ -57,6 +58,35 @@ def customer_segments(customers: DataFrame, date: dt.date = REPORT_DATE) -> Data
     )
 
 
+# Lower edges of balance tiers T02 to T05; T00 is a balance of 0 or less, T01 one above 0.
+BALANCE_TIER_EDGES = [100_000, 1_000_000, 10_000_000, 100_000_000]
+
+
+def customers_by_balance_tier(customers: DataFrame, date: dt.date = REPORT_DATE, edges: Sequence[int] = BALANCE_TIER_EDGES) -> DataFrame:
+    """Active customers and balances per core system and balance tier at a snapshot date, with shares of the system."""
+    rows = customers.where((F.col("business_date") == lit_date(date)) & (F.col("customer_status") == "ACTIVE")).distinct()
+    labels = [f"T{k:02d}" for k in range(1, len(edges) + 2)]
+    tier = F.when(F.col("total_balance") <= 0, F.lit("T00")).otherwise(band("total_balance", edges, labels, right_closed=False))
+    per_customer = rows.groupBy("customer_source", tier.alias("balance_tier"), "customer_id").agg(F.sum("total_balance").alias("balance"))
+    agg = per_customer.groupBy("customer_source", "balance_tier").agg(
+        F.count("customer_id").cast("bigint").alias("customers"), F.sum("balance").cast("decimal(38,9)").alias("balance"))
+    return agg.withColumn("share_pct", pct("customers", F.sum("customers").over(Window.partitionBy("customer_source"))))
+
+
+def persons_by_system_count(customers: DataFrame) -> DataFrame:
+    """People onboarded in each month by the number of core systems they joined, with shares of the month."""
+    rows = customers.where(
+        is_month_end("business_date") & (F.col("customer_status") == "ACTIVE") & F.col("id_number").isNotNull()
+        & (month_start("customer_start_date") == month_start("business_date"))
+    )
+    # A person has a handful of customer records, so the set stays small.
+    persons = rows.groupBy(month_label("business_date").alias("onboarding_month"), "id_number").agg(
+        F.size(F.collect_set("customer_source")).cast("bigint").alias("systems"), F.collect_set("customer_id").alias("ids"))
+    agg = persons.select("onboarding_month", "systems", "id_number", F.explode_outer("ids").alias("customer_id")).groupBy("onboarding_month", "systems").agg(
+        F.countDistinct("id_number").alias("persons"), F.countDistinct("customer_id").alias("customer_records"))
+    return agg.withColumn("share_pct", pct("persons", F.sum("persons").over(Window.partitionBy("onboarding_month"))))
+
+
 # Generations by birth year: label and last birth year.
 GENERATION_EDGES = [1945, 1964, 1980, 1996, 2012]
 GENERATION_LABELS = ["Silent", "Baby Boomer", "Gen X", "Millennial", "Gen Z", "Gen Alpha"]
@@ -339,6 +369,14 @@ def build_customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return customer_segments(LendingData(spark, root).customers)
 
 
+def build_customers_by_balance_tier(spark: SparkSession, root: str) -> DataFrame:
+    return customers_by_balance_tier(LendingData(spark, root).customers)
+
+
+def build_persons_by_system_count(spark: SparkSession, root: str) -> DataFrame:
+    return persons_by_system_count(LendingData(spark, root).customers)
+
+
 def build_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
     return customer_attributes(LendingData(spark, root).customers)
 

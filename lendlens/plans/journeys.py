@@ -266,7 +266,7 @@ def notification_timeline(current: DataFrame, normalized: DataFrame, days_before
     offers = offer_windows(current).where(F.col("customer_id").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "window_end", "agreement_agreed_at"
     )
-    pairs = normalized.join(offers, ["customer_id"], "inner").where(
+    pairs = skew_join(normalized, offers, ["customer_id"]).where(
         F.col("event_ts") >= F.col("created_at") - F.expr(f"INTERVAL {days_before} DAYS")
     ).withColumn("days_from_offer", day_diff(utc_date("event_ts"), utc_date("created_at")))
     offsets = pairs.groupBy("loan_offer_id").agg(
@@ -318,8 +318,7 @@ def last_touch_latency(current: DataFrame, normalized: DataFrame) -> DataFrame:
     agreed = current.where(F.col("agreement_agreed_at").isNotNull() & F.col("customer_id").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "agreement_agreed_at"
     )
-    touches = normalized.join(agreed.select("loan_offer_id", "customer_id", "agreement_agreed_at"), ["customer_id"],
-                              "inner").where(F.col("event_ts") <= F.col("agreement_agreed_at"))
+    touches = skew_join(normalized, agreed.select("loan_offer_id", "customer_id", "agreement_agreed_at"), ["customer_id"]).where(F.col("event_ts") <= F.col("agreement_agreed_at"))
     last = touches.groupBy("loan_offer_id").agg(
         F.min(F.struct((-F.unix_micros("event_ts")).alias("t"), F.col("channel").alias("c"),
                        F.col("event_type").alias("e"), F.col("event_ts").alias("ts"))).alias("_l")

@@ -441,28 +441,23 @@ def takeup_monthly_summary(detail: DataFrame, as_of: dt.date = AS_OF) -> DataFra
     return takeup_measures(complete_months(detail, as_of), dims).select(*dims, *MEASURE_COLUMNS)
 
 
-def check_cube_customers(cube: DataFrame, detail: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Per offer month: distinct detail customers against the cube's customer rows.
-
-    A customer may sit in several cube rows, so the cube's sum must be at least
-    the distinct count, and its largest row at most that count.
-    """
-    distinct = (
-        complete_months(detail, as_of)
-        .groupBy(month_label("key_date").alias("offer_month"))
-        .agg(F.countDistinct("customer_id").alias("detail_customers"))
-    )
-    cube_side = cube.groupBy("offer_month").agg(
-        F.sum("total_customers").alias("cube_customer_rows"), F.max("total_customers").alias("cube_largest_row")
-    )
-    return distinct.join(cube_side, ["offer_month"], "full").withColumn(
-        "ok",
-        F.coalesce(
-            (F.col("cube_customer_rows") >= F.col("detail_customers"))
-            & (F.col("cube_largest_row") <= F.col("detail_customers")),
-            F.lit(False),
-        ),
+def cube_mismatches(cube: DataFrame, detail: DataFrame, dims: Sequence[str] = CUBE_DIMS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Groups of detail rows without exactly one cube row, or whose customers or limit differ from a direct count."""
+    direct = complete_months(detail, as_of).withColumn("offer_month", month_label("key_date")).groupBy(*dims).agg(
+        F.countDistinct("customer_id").alias("customers"), F.sum("limit_offer").cast("double").alias("limit"), F.lit(0).alias("cube_rows")
+    )
+    negated = cube.select(*dims, (-F.col("total_customers")).alias("customers"), (-F.col("total_limit")).alias("limit"), F.lit(1).alias("cube_rows"))
+    both = direct.unionByName(negated).groupBy(*dims).agg(
+        F.sum("customers").alias("customers"), F.sum("limit").alias("limit"), F.max(F.abs("limit")).alias("_largest"), F.sum("cube_rows").alias("cube_rows")
     )
+    return both.where((F.col("customers") != 0) | (F.col("cube_rows") != 1) | (F.abs("limit") > 1e-9 * F.col("_largest"))).drop("_largest")
+
+
+def check_cube(cube: DataFrame, detail: DataFrame, dims: Sequence[str] = CUBE_DIMS, as_of: dt.date = AS_OF) -> None:
+    """Raise when a take-up cube disagrees with its detail rows."""
+    bad = cube_mismatches(cube, detail, dims, as_of).limit(1).collect()
+    if bad:
+        raise AssertionError(f"take-up cube disagrees with its detail rows: {bad[0].asDict()}")
 
 
 # ---------------------------------------------------------------- reports on the snapshot
@@ -581,7 +576,7 @@ def takeup_dashboard_refresh(spark: SparkSession, root: str, as_of: dt.date = AS
 
     store.backup("takeup_cube")
     store.backup("takeup_monthly_summary")
-    cube = store.replace("takeup_cube", takeup_rate_cube(labelled, as_of))
+    cube = store.replace("takeup_cube", takeup_rate_cube(labelled, as_of), check=lambda c: check_cube(c, labelled, as_of=as_of))
     store.replace("takeup_monthly_summary", takeup_monthly_summary(labelled, as_of))
     return cube
 
@@ -626,13 +621,8 @@ def _detail(spark: SparkSession, root: str) -> DataFrame:
 def build_takeup_rate_cube(spark: SparkSession, root: str) -> DataFrame:
     store = StageStore(spark)
     detail = _detail(spark, root)
-    cube = takeup_rate_cube(detail)
     store.backup("takeup_cube")
-    stored = store.replace("takeup_cube", cube)
-    bad = check_cube_customers(stored, detail).where(~F.col("ok")).limit(1).collect()
-    if bad:
-        raise AssertionError(f"take-up cube customers disagree with detail rows: {bad[0].asDict()}")
-    return stored
+    return store.replace("takeup_cube", takeup_rate_cube(detail), check=lambda cube: check_cube(cube, detail))
 
 
 def build_takeup_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -778,7 +768,7 @@ def underwriting_waterfall(lists: DataFrame) -> DataFrame:
     )
 
 
-# Offer-limit rule parameters (the reference infers the formula; these are its stated shape, set as defaults).
+# Default parameters of the offer-limit rule.
 RISK_MULTIPLIERS = {"LOW": 3.0, "MEDIUM": 2.0, "HIGH": 1.0}
 PRODUCT_CAPS = {"INSTALLMENT_LOAN": 50_000_000.0, "OVERDRAFT_LINE": 30_000_000.0, "PAYLATER": 10_000_000.0}
 REGULATORY_CAP = 50_000_000.0

@@ -204,22 +204,26 @@ def vintage_curves(vintage: DataFrame, default_dpd: int = 30) -> DataFrame:
                       pct("defaulted", "cohort_size").alias("default_rate_pct"), "active", "paid", "written_off")
 
 
-def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
-    """Month-to-month transitions from an active DPD bucket to the next month-end state."""
-    rows = current_vintage(vintage, "loan_status", "dpd").where(is_month_end("business_date"))
+def bucket_transitions(vintage: DataFrame, *columns: str) -> DataFrame:
+    """Each active loan at a month-end with its DPD bucket and its state a month later; ``columns`` of the earlier row stay."""
+    rows = current_vintage(vintage, "loan_status", "dpd", *columns).where(is_month_end("business_date"))
     last = rows.agg(F.max("business_date").alias("_last"))
     frm = rows.where(F.col("loan_status") == "ACTIVE").select(
-        "deal_reference", "business_date", dpd_buckets().alias("from_bucket")
+        "deal_reference", "business_date", dpd_buckets().alias("from_bucket"), *columns
     ).crossJoin(F.broadcast(last)).where(F.col("business_date") < F.col("_last"))
     nxt = rows.select(
         "deal_reference", F.last_day(F.add_months("business_date", -1)).alias("business_date"),
         F.when(F.col("loan_status") == "WO", F.lit("WO")).when(F.col("loan_status") == "CLOSED", F.lit("closed"))
         .otherwise(dpd_buckets().cast("string")).alias("to_state"),
     )
-    pairs = frm.join(nxt, ["deal_reference", "business_date"], "left").withColumn(
+    return frm.join(nxt, ["deal_reference", "business_date"], "left").withColumn(
         "to_state", F.coalesce("to_state", F.lit("exit"))
     )
-    counts = pairs.groupBy(month_label("business_date").alias("from_month"), "from_bucket", "to_state").agg(
+
+
+def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
+    """Month-to-month transitions from an active DPD bucket to the next month-end state."""
+    counts = bucket_transitions(vintage).groupBy(month_label("business_date").alias("from_month"), "from_bucket", "to_state").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans")
     )
     return counts.withColumn(
@@ -227,6 +231,73 @@ def flow_rate_matrix(vintage: DataFrame) -> DataFrame:
     )
 
 
+def flow_rate_by_product(vintage: DataFrame) -> DataFrame:
+    """Month-to-month transitions per deal type, with the balance that moved."""
+    dims = ["from_month", "deal_type", "from_bucket"]
+    counts = bucket_transitions(vintage, "deal_type", "outstanding_balance").withColumn("from_month", month_label("business_date")).groupBy(
+        *dims, "to_state").agg(F.count(F.lit(1)).cast("bigint").alias("loans"), (-F.sum("outstanding_balance")).alias("balance"))
+    share = pct("loans", F.sum("loans").over(Window.partitionBy(*dims)))
+    return counts.select(*dims, "to_state", "loans", share.alias("share_pct"), "balance")
+
+
+def npl_forecast(vintage: DataFrame, months: int = 12) -> DataFrame:
+    """Balance per deal type and DPD bucket for the coming months, from the latest month-end and past roll rates.
+
+    Balances and roll shares of a deal type are one array of eight and one of eight by eight, so all
+    months are computed inside one row per deal type.  A bucket without past balance keeps its balance.
+    """
+    buckets = range(len(DPD_BUCKET_EDGES) + 1)
+    each = F.array(*[F.lit(b) for b in buckets])
+
+    def amounts(place: str) -> list:
+        return [F.coalesce(-F.sum(F.when(F.col(place) == b, F.col("outstanding_balance"))), F.lit(0)).cast("double") for b in buckets]
+
+    ends = active_rows(vintage).where(is_month_end("business_date"))
+    last = vintage.where(is_month_end("business_date")).agg(F.max("business_date").alias("business_date"))
+    start = ends.join(F.broadcast(last), ["business_date"]).withColumn("_bucket", dpd_buckets()).groupBy("deal_type").agg(F.array(*amounts("_bucket")).alias("start"))
+    moved = bucket_transitions(vintage, "deal_type", "outstanding_balance").withColumn("_to", F.col("to_state").try_cast("int"))
+    shares = moved.groupBy("deal_type", "from_bucket").agg(
+        (-F.sum("outstanding_balance")).cast("double").alias("_all"), F.array(*amounts("_to")).alias("_parts")
+    ).where(F.col("_all") != 0).withColumn("shares", F.transform("_parts", lambda part: part / F.col("_all")))
+    rolls = shares.groupBy(F.col("deal_type").alias("_type")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("from_bucket").cast("int"), "shares"))).alias("known"))
+    kept = lambda b: F.transform(each, lambda c: F.when(c == b, F.lit(1.0)).otherwise(F.lit(0.0)))
+    joined = start.join(rolls, F.col("deal_type").eqNullSafe(F.col("_type")), "left").withColumn(
+        "roll", F.transform(each, lambda b: F.coalesce(F.try_element_at("known", b), kept(b))))
+
+    def rolled(state):
+        return F.transform(each, lambda c: F.aggregate(each, F.lit(0.0), lambda total, b: total + F.get(state, b) * F.get(F.get("roll", b), c)))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(months)), F.array("start"), lambda done, _: F.concat(done, F.array(rolled(F.element_at(done, -1)))))
+    by_month = joined.select("deal_type", F.posexplode(path).alias("months_ahead", "balances"))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    ratio = pct(total(F.slice("balances", 5, len(buckets))), total(F.col("balances")))
+    return by_month.withColumn("npl_ratio_pct", ratio).select(
+        "deal_type", F.col("months_ahead").cast("bigint").alias("months_ahead"), F.posexplode("balances").alias("dpd_bucket", "balance"), "npl_ratio_pct"
+    ).withColumn("dpd_bucket", F.col("dpd_bucket").cast("bigint"))
+
+
+def portfolio_risk_pack(vintage: DataFrame) -> DataFrame:
+    """Per date and deal type: active balance, NPL (over 90 days past due), provision coverage, and the month's write-offs."""
+    rows = current_vintage(vintage, "deal_type", "loan_status", "dpd", "outstanding_balance", "ckpn_drawn", "ckpn_undrawn", "writeoff_date",
+                           "principal_wo", "interest_wo", "ytd_recovery")
+    active = F.col("loan_status") == "ACTIVE"
+    written_off = month_start("writeoff_date") == month_start("business_date")
+
+    def total(amount: str, when=None):
+        return F.coalesce(F.sum(F.col(amount) if when is None else F.when(when, F.col(amount))), F.lit(0)).cast("decimal(38,9)")
+
+    agg = rows.groupBy("business_date", "deal_type").agg(
+        count_if(active).alias("active_loans"), (-total("outstanding_balance", active)).alias("balance"),
+        (-total("outstanding_balance", active & (F.col("dpd") > 90))).alias("npl_balance"),
+        money_sum(total("ckpn_drawn"), total("ckpn_undrawn")).alias("provision"),
+        (-money_sum(total("principal_wo", written_off), total("interest_wo", written_off))).alias("wo_amount"),
+        total("ytd_recovery", written_off).alias("recovery"),
+    )
+    return agg.select("business_date", "deal_type", "active_loans", "balance", "npl_balance", pct("npl_balance", "balance").alias("npl_ratio_pct"),
+                      "provision", pct("provision", "npl_balance").alias("coverage_pct"), "wo_amount", "recovery")
+
+
 def npl_ratio(vintage: DataFrame) -> DataFrame:
     """Balance in collectability grades 3-5 over total active balance per date and deal type."""
     rows = active_rows(vintage).withColumn("_grade", collectability_grade()).withColumn("_bal", -F.col("outstanding_balance"))
@@ -318,11 +389,33 @@ def build_provision_volume(spark: SparkSession, root: str) -> DataFrame:
 def build_cost_of_credit_mart(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
     built = cost_of_credit_mart(d.facilities, d.vintage, d.customers)
-    mart = write_stage(spark, "cost_of_credit_mart", built, partition_by=["business_date"]).select(*built.columns)
+    return write_stage(spark, "cost_of_credit_mart", built, partition_by=["business_date"], check=_check_facility_dates).select(*built.columns)
+
+
+def _check_facility_dates(mart: DataFrame) -> None:
     dup = mart.groupBy("facility_reference", "business_date").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise AssertionError(f"cost-of-credit mart repeats a facility and date: {dup[0].asDict()}")
-    return mart
+
+
+def build_portfolio_risk_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the risk marts and the monthly risk pack from everything loaded so far.
+
+    The cost-of-credit mart is checked first; when it fails, all previous tables stay current.
+    """
+    vintage = LendingData(spark, root).vintage
+    build_cost_of_credit_mart(spark, root)
+    write_stage(spark, "vintage_curves", vintage_curves(vintage))
+    write_stage(spark, "flow_rate_matrix", flow_rate_matrix(vintage))
+    return write_stage(spark, "portfolio_risk_pack", portfolio_risk_pack(vintage))
+
+
+def build_flow_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return flow_rate_by_product(LendingData(spark, root).vintage)
+
+
+def build_npl_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return npl_forecast(LendingData(spark, root).vintage)
 
 
 def build_delinquency_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -180,12 +180,13 @@ def dq_join_coverage(calls: DataFrame, vintage: DataFrame) -> DataFrame:
     loans = vintage.select("deal_reference").where(F.col("deal_reference").isNotNull()).distinct()
     raw = loans.select(F.col("deal_reference").alias("card_no"), F.lit(True).alias("_raw"))
     clean = loans.select(F.col("deal_reference").alias("_clean_key"), F.lit(True).alias("_clean"))
-    rows = calls.select("vendor_name", "card_no", clean_key("card_no").alias("_clean_key"))
+    # One row per vendor and key, so a much-called loan takes one row through the joins.
+    rows = calls.groupBy("vendor_name", "card_no").agg(F.count(F.lit(1)).alias("_n")).withColumn("_clean_key", clean_key("card_no"))
     joined = rows.join(raw, ["card_no"], "left").join(clean, ["_clean_key"], "left")
     agg = joined.groupBy("vendor_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("calls"),
-        count_if(F.col("_raw")).alias("matched_raw"),
-        count_if(F.col("_clean")).alias("matched_clean"),
+        F.sum("_n").cast("bigint").alias("calls"),
+        F.sum(F.when(F.col("_raw"), F.col("_n")).otherwise(0)).cast("bigint").alias("matched_raw"),
+        F.sum(F.when(F.col("_clean"), F.col("_n")).otherwise(0)).cast("bigint").alias("matched_clean"),
     )
     return agg.select("vendor_name", "calls", "matched_raw", "matched_clean", pct("matched_clean", "calls", 2).alias("match_pct"),
                       (F.col("matched_clean") - F.col("matched_raw")).alias("unmatched_case_or_space"),
@@ -359,15 +360,14 @@ def build_dq_join_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_row_conservation(spark: SparkSession, root: str) -> DataFrame:
-    from .offers import complete_months, offer_demographics
+    from .offers import campaign_segmentation, complete_months, offer_demographics
 
     d = LendingData(spark, root)
     snap = stages.snapshot(spark, root)
     detail = stages.takeup_detail(spark, root)
-    campaigns = detail.drop("flag_disburse", "facility_start_date", "plafond_facility", "limit_tier")
     return dq_row_conservation([
         ("raw", d.offers), ("snapshot", snap), ("demographics", offer_demographics(snap, d.customers)),
-        ("campaign", campaigns), ("takeup", detail), ("cube_detail", complete_months(detail)),
+        ("campaign", campaign_segmentation(snap, d.lists)), ("takeup", detail), ("cube_detail", complete_months(detail)),
     ])
 
 

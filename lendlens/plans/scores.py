@@ -531,13 +531,15 @@ class ScoreValidationError(AssertionError):
     """Raised after the check table is written when any score check fails."""
 
 
-SCORE_CHECKS = ["unique_key", "months_present", "bin_share", "rising_takeup", "score_range", "label_values", "dropped_keys"]
+SCORE_CHECKS = ["unique_key", "months_present", "bin_share", "rising_takeup", "score_range", "label_values", "dropped_keys", "run_overlap"]
+# Checks that inform and never fail the job: broken keys must be dropped, and runs may overlap.
+INFO_CHECKS = ["dropped_keys", "run_overlap"]
 
 
 def score_table_validation(scores: DataFrame, low: float = 5.0, high: float = 20.0) -> DataFrame:
-    """Seven checks per run on the unified score table; status PASS when the check's value is 0."""
+    """Eight checks per run on the unified score table: status INFO for two, else PASS when the check's value is 0."""
     unified = score_unify(scores)
-    runs = unified.select("model_run").distinct()
+    runs = scores.select("model_run").distinct()
     dup = (
         unified.groupBy("model_run", "customer_id", "application_id", "period").count().where(F.col("count") > 1)
         .groupBy("model_run").agg(F.count(F.lit(1)).alias("value")).withColumn("check", F.lit("unique_key"))
@@ -569,11 +571,11 @@ def score_table_validation(scores: DataFrame, low: float = 5.0, high: float = 20
     labels = unified.groupBy("model_run").agg(
         count_if(~F.coalesce(F.col("flag_takeup").isin(0, 1), F.lit(False))).alias("value")
     ).withColumn("check", F.lit("label_values"))
-    dropped = scores.groupBy("model_run").agg(F.count(F.lit(1)).alias("_all")).join(
-        unified.groupBy("model_run").agg(F.count(F.lit(1)).alias("_kept")), ["model_run"], "left"
-    ).select("model_run", (F.col("_all") - F.coalesce("_kept", F.lit(0))).alias("value"),
-             F.lit("dropped_keys").alias("check"))
-    parts = [dup, missing, bin_share, rising, rng, labels, dropped]
+    dropped = score_unify_drops(scores).where(F.col("outcome") != "kept").groupBy("model_run").agg(F.sum("rows").alias("value")).withColumn(
+        "check", F.lit("dropped_keys"))
+    shared = months.groupBy("period").agg(F.count(F.lit(1)).alias("_runs")).where(F.col("_runs") > 1)
+    overlap = months.join(shared, ["period"]).groupBy("model_run").agg(F.count(F.lit(1)).alias("value")).withColumn("check", F.lit("run_overlap"))
+    parts = [dup, missing, bin_share, rising, rng, labels, dropped, overlap]
     out = parts[0].select("model_run", "check", "value")
     for p in parts[1:]:
         out = out.unionByName(p.select("model_run", "check", "value"))
@@ -582,7 +584,8 @@ def score_table_validation(scores: DataFrame, low: float = 5.0, high: float = 20
     full = grid.join(out, ["model_run", "check"], "left").select(
         "model_run", "check", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
     )
-    return full.withColumn("status", F.when(F.col("value") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
+    status = F.when(F.col("check").isin(*INFO_CHECKS), F.lit("INFO")).when(F.col("value") == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
+    return full.withColumn("status", status)
 
 
 # ---------------------------------------------------------------- training sets and behaviour features

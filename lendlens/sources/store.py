@@ -162,14 +162,20 @@ class StageStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         fingerprint: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as the new current version of table ``name`` and read it back."""
+        """Write ``df`` as the new current version of table ``name`` and read it back.
+
+        ``check`` sees the written rows first; when it raises, the previous version stays current.
+        """
         version = self._new_version()
         target = f"{self.path(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if check is not None:
+            check(self.spark.read.parquet(target))
         if fingerprint is not None:
             _write_text(self.spark, f"{target}/{_FINGERPRINT}", fingerprint)
         _write_text(self.spark, f"{self.path(name)}/_CURRENT", version)

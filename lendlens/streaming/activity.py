@@ -25,6 +25,7 @@ from ..functions.numbers import count_if
 from ..functions.text import clean_key
 from ..plans.collections import call_day_expr, clean_call_rows
 from ..sources.schemas import SCHEMAS
+from ..sources.store import StageStore
 
 MONITOR_KEYS = ["call_day", "channel", "status_category"]
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -111,9 +112,9 @@ def call_monitor(kept: DataFrame) -> DataFrame:
 
 
 def run_call_monitor(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                     lateness_days: int = 30, state_partitions: int | None = None) -> DataFrame:
-    """Process every report not yet processed, then return the monitor over all kept calls."""
+                     lateness_days: int = 30, state_partitions: int | None = None, result_table: str = "stream_call_monitor") -> DataFrame:
+    """Process every report not yet processed, then write the monitor over all kept calls to ``result_table`` and return it."""
     with stream_settings(spark, state_partitions):
         query = start_call_monitor_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness_days)
     query.awaitTermination()
-    return call_monitor(spark.read.parquet(sink_dir))
+    return StageStore(spark).replace(result_table, call_monitor(spark.read.parquet(sink_dir)))

@@ -68,6 +68,8 @@ class BalanceStreamWriter:
         if state is not None:
             done = state.agg(F.max("batch_id")).first()[0]
             if done is not None and batch_id <= done:
+                # The stop may have come between the two writes, so the result is rebuilt from the state.
+                self.store.replace(self.result_table, customer_balances(state))
                 return
         merged = merge_account_state(state, account_day_balances(batch)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")

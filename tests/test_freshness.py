@@ -67,7 +67,7 @@ def test_vintage_jobs_read_only_their_columns(spark, sf0001, job):
     assert "ckpn_drawn" not in plan and "close_reason" not in plan
 
 
-def test_each_run_gets_all_seven_checks(spark):
+def test_each_run_gets_all_checks(spark):
     rows = [(f"C{k}|A{k}|2025-01", k % 2, "train", k / 100, k % 10, "run") for k in range(100)]
     table = spark.createDataFrame(rows, "primary_key string, flag_takeup long, split_tagging string, scores double, scores_bin long, model_run string")
     found = scores.score_table_validation(table).collect()
