@@ -110,11 +110,10 @@ def one_score_per_customer_period(unified: DataFrame, model_run: str) -> DataFra
     """One row per (customer_id, period) of a run: the smallest application_id, then the lowest score.
 
     A run can repeat an application id for the same customer and month; the
-    lowest score (then split, label and bin) decides so the pick repeats.
+    lowest score, then the lowest bin, decides so the pick repeats.
     """
     rows = unified.where(F.col("model_run") == model_run)
-    return top_row(rows, ["customer_id", "period"], [asc("application_id"), asc("scores", nulls_last=True),
-                                                     asc("split_tagging"), asc("flag_takeup"), asc("scores_bin")])
+    return top_row(rows, ["customer_id", "period"], [asc("application_id"), asc("scores", nulls_last=True), asc("scores_bin", nulls_last=True)])
 
 
 def score_attach(snapshot: DataFrame, unified: DataFrame, model_run: str = CURRENT_RUN) -> DataFrame:
@@ -230,21 +229,26 @@ def targeting_actions(unified: DataFrame, lists: DataFrame, model_run: str = CUR
 
 
 def risk_concentration(unified: DataFrame, lists: DataFrame, model_run: str = CURRENT_RUN,
-                       top_high_max: float = 20.0, top_low_min: float = 50.0, any_high_max: float = 30.0) -> DataFrame:
-    """High- and low-risk shares per propensity bin against concentration limits."""
+                       top_high_max: float = 20.0, top_low_min: float = 50.0, any_high_max: float = 30.0,
+                       next_high_max: float = 15.0) -> DataFrame:
+    """Shares of high- and low-risk customers per propensity bin against limits for all bins, the highest and the next lower one.
+
+    A customer who is high-risk in one month and low-risk in another counts in both shares.
+    """
     rows = unified.where(F.col("model_run") == model_run).join(
         monthly_risk_group(lists), ["customer_id", "period"], "left"
     ).withColumn("risk_group", F.coalesce("risk_group", F.lit("UNKNOWN")))
-    agg = rows.groupBy("scores_bin").agg(
-        F.countDistinct("customer_id").cast("bigint").alias("customers"),
-        F.count(F.lit(1)).alias("_rows"),
-        count_if(F.col("risk_group") == "HIGH").alias("_high"),
-        count_if(F.col("risk_group") == "LOW").alias("_low"),
-    )
-    top = agg.agg(F.max("scores_bin").alias("_top"))
-    out = agg.crossJoin(F.broadcast(top))
-    high, low = pct("_high", "_rows"), pct("_low", "_rows")
-    breach = (high > any_high_max) | ((F.col("scores_bin") == F.col("_top")) & ((high >= top_high_max) | (low <= top_low_min)))
+    per_customer = rows.groupBy("scores_bin", "customer_id").agg(
+        count_if(F.col("risk_group") == "HIGH").alias("_high"), count_if(F.col("risk_group") == "LOW").alias("_low"))
+    agg = per_customer.groupBy("scores_bin").agg(
+        F.count("customer_id").cast("bigint").alias("customers"), count_if(F.col("_high") > 0).alias("_high"), count_if(F.col("_low") > 0).alias("_low"))
+    # One row per bin, ten at most, is ranked here.
+    out = agg.withColumn("_place", F.row_number().over(Window.orderBy(F.col("scores_bin").desc_nulls_last())))
+    high, low = pct("_high", "customers"), pct("_low", "customers")
+    breach = (
+        (high > any_high_max) | ((F.col("_place") == 1) & ((high >= top_high_max) | (low <= top_low_min)))
+        | ((F.col("_place") == 2) & (high >= next_high_max))
+    )
     return out.select("scores_bin", "customers", high.alias("high_pct"), low.alias("low_pct"),
                       F.coalesce(breach, F.lit(False)).alias("breach"))
 

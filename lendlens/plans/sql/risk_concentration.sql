@@ -16,9 +16,10 @@ rg AS (SELECT customer_id, period, risk_group FROM (
 x AS (SELECT u.scores_bin, u.customer_id, COALESCE(rg.risk_group, 'UNKNOWN') AS g
       FROM unified u LEFT JOIN rg USING (customer_id, period) WHERE u.model_run = 'propensity_iter5'),
 a AS (SELECT scores_bin, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
-             100.0 * count(*) FILTER (WHERE g = 'HIGH') / count(*) AS high_pct,
-             100.0 * count(*) FILTER (WHERE g = 'LOW') / count(*) AS low_pct FROM x GROUP BY 1)
+             100.0 * count(DISTINCT customer_id) FILTER (WHERE g = 'HIGH') / count(DISTINCT customer_id) AS high_pct,
+             100.0 * count(DISTINCT customer_id) FILTER (WHERE g = 'LOW') / count(DISTINCT customer_id) AS low_pct FROM x GROUP BY 1)
 SELECT scores_bin, customers, high_pct, low_pct,
-       COALESCE(high_pct > 30 OR (scores_bin = (SELECT max(scores_bin) FROM a) AND (high_pct >= 20 OR low_pct <= 50)), false)
+       COALESCE(high_pct > 30 OR (scores_bin = (SELECT max(scores_bin) FROM a) AND (high_pct >= 20 OR low_pct <= 50))
+                OR (scores_bin = (SELECT max(scores_bin) FROM a WHERE scores_bin < (SELECT max(scores_bin) FROM a)) AND high_pct >= 15), false)
          AS breach
 FROM a

@@ -36,8 +36,7 @@ unified AS (
       AND regexp_full_match(p[3], '[0-9]{4}-(0[1-9]|1[0-2])') AND split IN ('train', 'test', 'oot', 'production')
 ),
 one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, period
-                                                    ORDER BY application_id, scores NULLS LAST, split_tagging NULLS FIRST,
-                                                             flag_takeup NULLS FIRST, scores_bin NULLS FIRST) AS r
+                                                    ORDER BY application_id, scores NULLS LAST, scores_bin NULLS LAST) AS r
                        FROM unified WHERE model_run = 'propensity_iter5') WHERE r = 1)
 SELECT s.business_date, s.loan_offer_id, s.customer_id, o.scores, o.scores_bin,
        CASE WHEN o.scores_bin IS NULL THEN 'No Score' WHEN o.scores_bin <= 2 THEN 'Low'
