@@ -8,6 +8,7 @@ paragraphs and lines, because notices such as "Released under the MIT License."
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.shared import bound, table
 
-# One-line notices by SPDX identifier; the full texts are in the folder "licences".
+# One-line notices by SPDX identifier; the full texts are in the folder "licences", with "_" before the name of a second wording.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -27,6 +28,52 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License."),
 ]
 
+# Standard file headers by SPDX identifier, in paragraphs.  The first names the licence and also counts alone.
+HEADERS = [
+    ("Apache-2.0", [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."]),
+    ("Apache-2.0", [
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional "
+        "information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 "
+        '(the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS '
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."]),
+    ("Apache-2.0", ['Licensed under the Apache License, Version 2.0 (the "License");']),
+    ("Apache-2.0", ["The ASF licenses this file to You under the Apache License, Version 2.0"]),
+    ("CC0-1.0", [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. "
+        "This software is distributed without any warranty.",
+        "You should have received a copy of the CC0 Public Domain Dedication along with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>."]),
+    ("MPL-2.0", [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at http://mozilla.org/MPL/2.0/."]),
+]
+
+# What may stand above the terms of licences that are often copied with another title or none.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+
+# The GNU licences whose headers differ only in name and version.
+GNU = [
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+    ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+]
+
+# Where the Free Software Foundation was when a copy was made; later copies give links instead.
+ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+_ADDRESS = r"51\s+Franklin\s+St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+_END = "END OF TERMS AND CONDITIONS"
+
 # Spellings that licence matching treats as equal, from the published SPDX matching guidelines.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact", "authorisation": "authorization",
@@ -56,10 +103,42 @@ def _digests(form: Column) -> Column:
         F.array(part("text")(form)), F.transform(F.split(form, r"\n[ \n]*\n"), part("paragraph")), F.transform(F.split(form, r"\n"), part("line"))))
 
 
+def _gnu_headers() -> list[tuple[str, list[str]]]:
+    """The file headers that the GNU licences recommend, for any later version and for one version only."""
+    headers = []
+    for licence, name, version in GNU:
+        extents = [
+            ("or-later", f"either version {version} of the License, or (at your option) any later version."), ("or-later", f"either version {version}, or (at your option) any later version."),
+            ("only", f"version {version} of the License."), ("only", f"version {version}."),
+        ]
+        for work in ("program", "library"):
+            headers += [(f"{licence}-{kind}", [
+                f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation; {extent}",
+                f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+                f"PARTICULAR PURPOSE. See the GNU {name} Public License for more details.",
+                f"You should have received a copy of the GNU {name} Public License along with this {work}; if not, write to the Free Software Foundation, Inc., {ADDRESSES[0]}."])
+                for kind, extent in extents]
+    return headers
+
+
+def _wordings(text: str) -> set[str]:
+    """The forms in which one licence text is handed out: with each address or link, and with or without its appendix."""
+    forms = {text, text.partition(_END)[0] + _END} if _END in text else {text}
+    linked = {re.sub(_ADDRESS, "<https://fsf.org/>", re.sub(rf"write\s+to\s+the\s+Free\s+Software\s+Foundation,\s+Inc.,\s+{_ADDRESS}", "see <https://www.gnu.org/licenses/>", t)) for t in forms}
+    forms |= linked | {re.sub(_ADDRESS, address, t) for t in forms for address in ADDRESSES}
+    return {re.sub(r"https?://", protocol, t) for t in forms for protocol in ("http://", "https://")}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` (SPDX identifier) and ``text`` of the licences that come with the library."""
-    full = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
-    return spark.createDataFrame(full + NOTICES, "licence string, text string")
+    """``licence`` (SPDX identifier) and ``text`` of the licences, file headers and notices that come with the library."""
+    full = [(path.stem.partition("_")[0], path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    for licence, text in full[:]:
+        terms = text.removeprefix(TITLES.get(licence, [""])[0])
+        full += [(licence, f"{title}\n{reserved}\n{terms}") for title in ["", *TITLES.get(licence, [])] for reserved in ("", "All rights reserved.") if licence in TITLES]
+    headers = HEADERS + _gnu_headers()
+    texts = full + [(licence, "\n\n".join(parts)) for licence, parts in headers] + [(licence, parts[0]) for licence, parts in headers]
+    tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted({licence for licence, _ in texts + NOTICES})]
+    return spark.createDataFrame(sorted({(licence, form) for licence, text in texts for form in _wordings(text)}) + NOTICES + tags, "licence string, text string")
 
 
 def licence_lookup(documents: DataFrame, licences: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import hashlib
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from lendlens.llm import licence_lookup as licence_lookup_module
 from lendlens.llm.components import connected_components
 from lendlens.llm.decontamination import contained_items, hits_needed
 from lendlens.llm.exact_duplicates import _compared, directory, exact_duplicates
@@ -139,5 +141,21 @@ def test_licences_match_in_other_case_spelling_and_wrapping(spark):
     assert "BSD-2-Clause" in known
 
 
+def test_full_licences_and_file_headers_are_known(spark):
+    folder = Path(licence_lookup_module.__file__).parent / "licences"
+    full = {name: (folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-3-Clause", "CC0-1.0")}
+    apache = full["Apache-2.0"].partition("[name of copyright owner]\n")[2]
+    gpl = "   This program is free" + full["GPL-3.0-only"].partition("This program is free")[2].partition("Also add")[0]
+    source = "\n".join(f"# {line.strip()}" for line in apache.strip().splitlines()) + "\nimport os\n"
+    moved = full["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2031, Somebody\nAll rights reserved.\n" + full["BSD-3-Clause"].partition("\n")[2]
+    short = full["Apache-2.0"].partition("APPENDIX")[0]
+    documents = [*full.values(), moved, bsd, short, apache, gpl, source, "/*\n" + gpl + " */\nint main() {}", "// SPDX-License-Identifier: MPL-2.0\nint x;"]
+    frame = spark.createDataFrame(list(enumerate(documents)), "doc_id int, text string")
+    found = [(r["licence"], r["notices"]) for r in licence_lookup(frame, known_licences(spark)).orderBy("doc_id").collect()]
+    assert [licence for licence, _ in found] == [*full, "GPL-2.0-only", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "GPL-3.0-or-later", None, None, None]
+    assert [notices for _, notices in found[-3:]] == [["Apache-2.0"], ["GPL-3.0-or-later"], ["MPL-2.0"]]
+
+
 def known_text(spark, start: str) -> str:
     return next(r["text"] for r in known_licences(spark).collect() if r["text"].startswith(start))
