@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -31,29 +31,69 @@ _INLINE = {
     "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|"
-    r"sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+_NAME = r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)"
+# A whole name: "site-footer" and "cookie-banner" say what the block is, "with-sidebar" only what stands in it.
+_BOILERPLATE = re.compile(rf"(?:^|\s)(?:(?:global|page|site)[_-])?{_NAME}(?:[_-]{_NAME})*(?:[_-](?:area|bar|box|buttons|links|list|section|slot|widget))?(?:$|\s)", re.IGNORECASE)
+# Elements whose end tag may be missing, with the start tags that end them.
+_ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "p": {
+        "address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
+        "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+    },
+}
+_LISTS = {"dl", "menu", "ol", "table", "ul"}
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page, and apart from them those inside its article."""
+    """Collects the text blocks of a page with their place: 0 outside articles, 1 inside, and below 0 the number of an article in a dropped block."""
 
-    def __init__(self):
+    def __init__(self, dropped: set[str]):
         super().__init__(convert_charrefs=True)
-        self.lines, self.article, self.marked = [], [], False
-        self.text, self.inside, self.skipped, self.depth = [], 0, None, 0
+        self.boilerplate, self.blocks, self.text = dropped, [], []
+        self.marked = self.has_article = False
+        self.open: list[str] = []  # articles around the current place
+        self.dropped: list[str] = []  # the dropped block around it and the blocks open inside
+        self.wrapper: list[str] | None = None  # the dropped block around the current article
+        self.level = self.found = 0
+        self.may_wrap = False
 
     def end_block(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append(line)
-            if self.inside:
-                self.article.append(line)
+            self.blocks.append((int(bool(self.open)) if self.wrapper is None else -self.found, line))
         self.text.clear()
 
+    def end_implied(self, tag: str) -> None:
+        """End the blocks inside a dropped one, or the dropped one itself, that a start tag ends."""
+        for at in reversed(range(len(self.dropped))):
+            if tag in _ENDED_BY.get(self.dropped[at], ()):
+                del self.dropped[at:]
+                return
+            if self.dropped[at] in _LISTS:
+                return
+
+    def start_article(self, tag: str) -> None:
+        if self.wrapper is None:
+            self.marked = True
+            self.has_article |= tag == "article"
+        self.open.append(tag)
+
+    def unwrap(self, tag: str) -> None:
+        """Read an article although a dropped block holds it."""
+        self.wrapper, self.dropped, self.level = self.dropped, [], len(self.open)
+        self.found += 1
+        self.start_article(tag)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            self.depth += tag == self.skipped
+        if self.dropped:
+            self.end_implied(tag)
+        if self.dropped:
+            if self.dropped[0] == "form" and ("name", "__VIEWSTATE") in attributes:  # ASP.NET puts the whole page into this form
+                self.dropped = []
+            elif tag in _ARTICLE and self.may_wrap:
+                self.unwrap(tag)
+            elif tag not in _INLINE and tag not in _VOID:
+                self.dropped.append(tag)
             return
         if tag == "br":
             self.text.append(" ")
@@ -63,42 +103,68 @@ class _Page(HTMLParser):
         if tag in _VOID or tag in ("html", "body"):
             return
         named = any(value and name in ("class", "id", "role") and _BOILERPLATE.search(value) for name, value in attributes)
-        if tag in _DROPPED or named or (tag == "header" and not self.inside) or any(name == "hidden" for name, _ in attributes):
-            self.skipped, self.depth = tag, 1
+        if tag in self.boilerplate or named or (tag == "header" and not self.open) or any(name == "hidden" for name, _ in attributes):
+            self.may_wrap = self.wrapper is None and "article" not in self.open and (tag == "form" or tag not in self.boilerplate)
+            if tag in _ARTICLE and self.may_wrap:
+                self.unwrap(tag)
+            else:
+                self.dropped = [tag]
         elif tag in _ARTICLE:
-            self.inside += 1
-            self.marked = True
+            self.start_article(tag)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if self.depth and not (tag == "body" or (tag in _ARTICLE and self.inside)):
+        if self.dropped:
+            if tag in self.dropped:
+                while self.dropped.pop() != tag:
+                    pass
                 return
-            closes = self.depth > 0
-            self.skipped, self.depth = None, 0
-            if not closes:
+            parent = self.dropped[0] in _ENDED_BY and tag not in _INLINE and tag not in _ENDED_BY and tag not in _VOID
+            if not (parent or tag == "body" or (tag in _ARTICLE and self.open)):
                 return
+            self.dropped = []
         if tag not in _INLINE:
             self.end_block()
-        if tag in _ARTICLE:
-            self.inside = max(0, self.inside - 1)
+        if tag in _ARTICLE and self.open:
+            self.open.pop()
+            if self.wrapper is not None and len(self.open) == self.level:
+                self.dropped, self.wrapper, self.may_wrap = self.wrapper, None, True
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.dropped:
             self.text.append(data)
 
+    def main_blocks(self) -> tuple[bool, list[str]]:
+        """Whether the page marks its article, and the blocks of the article or else of the whole page.
+
+        An article in a dropped block is the page's article when no other is marked, or when the page's ``main`` part holds less text without it.
+        """
+        sizes = Counter()
+        for place, line in self.blocks:
+            sizes[place] += len(line)
+        wrapped = max((size for place, size in sizes.items() if place < 0), default=0)
+        if wrapped and not self.has_article and (not self.marked or wrapped > sizes[1]):
+            return True, [line for place, line in self.blocks if place]
+        return self.marked, [line for place, line in self.blocks if place == 1 or (place == 0 and not self.marked)]
+
 
 def page_lines(html: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of the article or else of the whole page."""
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    page.end_block()
-    return page.marked, page.article if page.marked else page.lines
+    """Whether the page marks its article, and the text blocks of the article or else of the whole page.
+
+    Forms are dropped, unless the page has no text outside them.
+    """
+    for dropped in (_DROPPED, _DROPPED - {"form"}):
+        page = _Page(dropped)
+        page.feed(html or "")
+        page.close()
+        page.end_block()
+        marked, lines = page.main_blocks()
+        if lines or "<form" not in (html or "").lower():
+            break
+    return marked, lines
 
 
 def shared_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:

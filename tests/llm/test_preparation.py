@@ -84,6 +84,29 @@ def test_a_marked_article_is_the_main_text():
     assert page_lines("<article><p>cut off &am") == (True, ["cut off &am"])
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><div>Menu</div><article><p>A<p>B</article></div>',
+    '<div class="layout sidebar"><div>Menu</div><article><p>A</p><p>B</p></article><div>Menu</div></div><div>Outside</div>',
+    '<article class="post has-comments"><p>A</p><p>B</p></article>',
+    '<article class="post notice"><p>A</p><p>B</p><div class="comments"><article>no</article></div></article>',
+    '<form action="/"><nav>Menu</nav><article><p>A</p><p>B</p></article></form><div>Outside</div>',
+    '<main><form><article class="notice"><p>A</p><p>B</p></article></form></main>',
+    '<article><p class="notice">no<p>A<p>B</article>',
+    '<article><ul><li class="ad">no<ul><li>no</ul><li>A<li>B</ul></article>',
+    '<article><div><p class="notice">no</div>A<p>B</article>',
+    '<article><p>A</p><p>B</p></article><div class="comments"><article>a comment that is longer</article></div>',
+    '<main><p>A</p><div class="cookie-banner">no</div><p>B</p></main><aside><article>another story</article></aside>',
+])
+def test_the_article_outlives_what_stands_around_it(page):
+    assert page_lines(f"<html><body>{page}</body></html>") == (True, ["A", "B"])
+
+
+def test_a_form_around_the_whole_page_is_no_form():
+    assert page_lines('<body><form id="f"><div>A</div><nav>Menu</nav><div>B</div></form></body>') == (False, ["A", "B"])
+    assert page_lines('<body><div>A</div><form><div><input type="hidden" name="__VIEWSTATE" value=""></div><p>B</p></form></body>') == (False, ["A", "B"])
+    assert page_lines("<body><div>A</div><form><p>Search</p></form></body>") == (False, ["A"])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines("abcbdab", "bdcaba") in [{1, 2, 3, 5}, {1, 2, 5, 6}, {1, 3, 5, 6}, {1, 4, 5, 6}, {3, 4, 5, 6}]
     assert shared_lines("ab", "") == shared_lines("", "ab") == set()
