@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm.shared import stored, table
@@ -194,7 +194,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Delete from each page the lines that it shares with the page before or after it, in a range sorted by host and path."""
+    """Delete from each page the lines that it shares with the page before or after it, in ranges sorted by host and path.
+
+    Pages that are only ``compared`` come from the adjoining ranges and are left out.
+    """
 
     def rows() -> Iterator[dict | None]:
         for batch in batches:
@@ -203,22 +206,39 @@ def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     before, page, done = None, None, []
     for after in rows():
-        if page:
-            near = [p for p in (before, after) if p and p["host"] == page["host"]]
+        if page and not page["compared"]:
+            near = [p for p in (before, after) if p and (p["range"], p["host"]) == (page["range"], page["host"])]
             shared = set().union(*(shared_lines(page["lines"], p["lines"]) for p in near))
             done.append({"page_id": page["page_id"], "url": page["url"], "lines": [line for at, line in enumerate(page["lines"]) if at not in shared]})
         before, page = page, after
-        if done and (len(done) == 1000 or after is None):
+        if done and (len(done) >= 1000 or after is None):
             yield pa.RecordBatch.from_pylist(done, pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("lines", pa.list_(pa.string()))]))
             done = []
 
 
+def with_neighbours(pages: DataFrame) -> DataFrame:
+    """Sorted ranges of pages, each with the last page of the range before it and the first of the range after it.
+
+    Adds ``range`` and ``compared``, which is true for the pages taken from other ranges.
+    """
+    order = ["host", "path", "page_id", "url", "lines"]
+    ranges = stored(pages.select(order).repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    ends = ranges.groupBy("range").agg(F.min(F.struct(order)).alias("first"), F.max(F.struct(order)).alias("last"))
+    by_range = Window.orderBy("range")
+    ends = ends.select("first", "last", F.lag("range").over(by_range).alias("before"), F.lead("range").over(by_range).alias("after"))
+    borrowed = ends.select("first.*", F.col("before").alias("range")).union(ends.select("last.*", F.col("after").alias("range"))).where("range is not null")
+    return (
+        ranges.withColumn("compared", F.lit(False)).union(borrowed.withColumn("compared", F.lit(True)))
+        .repartition("range").sortWithinPartitions("range", *order)
+    )
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """Per page row: ``page_id``, ``url`` and ``text``, the blocks of the main text joined by line breaks (empty if none).
 
     ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are ignored.  A null html counts as
-    empty.  Pages without a marked article are compared with their neighbours in the sorted range of pages that a task
-    holds; a page without a neighbour on its host keeps all lines.  Of two equal neighbours nothing is left, so repeated
+    empty.  Pages without a marked article are compared with their neighbours in the order of host and path;
+    a page that is alone on its host keeps all lines.  Of two equal neighbours nothing is left, so repeated
     pages are compared once and share the result.
     """
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parsed, "page_id long, url string, marked boolean, lines array<string>"), "pages")
@@ -231,7 +251,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         return marked
     one = plain.groupBy("host", "lines").agg(F.min(F.struct("path", "page_id", "url")).alias("first")).select("host", "lines", "first.*")
     cleaned = (
-        one.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+        with_neighbours(one)
         .mapInArrow(_differenced, "page_id long, url string, lines array<string>").select(F.col("page_id").alias("_page"), F.col("url").alias("_url"), text)
     )
     first = plain.join(one.select("host", "lines", F.col("page_id").alias("_page"), F.col("url").alias("_url")), ["host", "lines"])

@@ -123,6 +123,17 @@ def test_neighbouring_pages_lose_what_they_share(spark):
     assert len(found) == len(rows)
 
 
+def test_neighbours_meet_across_ranges(spark):
+    rows = [(k, f"http://h.example/{k:03}", f"<div>Site name</div><div>Story {k}</div><div>{'Odd' if k % 2 else 'Even'} footer {k // 2}</div>") for k in range(9)]
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert found == {k: f"Story {k}\n{'Odd' if k % 2 else 'Even'} footer {k // 2}" for k in range(9)}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     big, other = "<p>é</p>" * 300, "<p>z</p>" * 40000
     rows = [(1, "http://a/1", big), (2, "http://a/2", big), (3, None, "small"), (4, "http://a/4", "small"), (5, "http://a/5", None), (6, "u\r\nx", other), (7, "http://a/7", big), (8, "http://a/8", "\r\n\r\n" + other)]
