@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -15,6 +16,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_SEPARATORS = re.compile(r"[^\w\x00-\x7f]+")
 _WORD_BYTES = np.zeros(256, dtype=bool)
 _WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _powers = np.ones(1, dtype=np.uint64)
@@ -70,13 +72,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each lower-case word, in text order.
 
-    Words are runs of ASCII letters and digits and of all characters beyond
-    ASCII.  The hash of a word is the difference of two prefix sums of one
+    Words are runs of letters and digits.  Separators beyond ASCII become blanks first, so
+    single bytes tell where words end.  The hash of a word is the difference of two prefix sums of one
     polynomial over the text's bytes, so the whole text takes a few array passes.
     """
     if not text:
         return np.empty(0, dtype=np.uint64)
-    raw = np.frombuffer(text.lower().encode("utf-8", "replace"), dtype=np.uint8)
+    text = text.lower()
+    if not text.isascii():
+        text = _SEPARATORS.sub(" ", text)
+    raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     inside = np.concatenate(([False], _WORD_BYTES[raw], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]

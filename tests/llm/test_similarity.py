@@ -40,6 +40,11 @@ def texts() -> list[tuple]:
     rows = [edited(base), edited(base), edited(base, 59), edited(base, 0), edited(base, 0, 59), edited(base, 1), edited(base, 58), edited(base, 30)]
     rows += [edited(other), edited(other, 20, 40), edited(other).upper() + "!", "one two", "One, two.", "one", "", None, "", "?!", "?!", "!"]
     rows += [edited(prose(s)) for s in range(3, 12)] + [" ".join(prose(99, 6000)), " ".join(prose(99, 6000)[:5500])]
+    quoted = prose(100)
+    rows += [" ".join(f'"{w}"' if k % 9 == 0 else w for k, w in enumerate(quoted)), " ".join(f"\u201c{w}\u201d" if k % 9 == 0 else w for k, w in enumerate(quoted))]
+    rows += ["\u00a0".join(quoted), " \u2014 ".join(quoted) + "\u2026", "\u201c\u2026\u201d"]
+    clauses = [chr(0x4E00 + 7 * k) * 3 for k in range(40)]
+    rows += ["\uff0c".join(clauses) + "\u3002", "\u3001".join([*clauses[:-1], "\u4e8c"])]
     return list(enumerate(rows)) + [(0, rows[0])]
 
 
