@@ -25,10 +25,15 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest id.  Documents without an id stay."""
+    """One document of each group of similar texts, the one with the smallest id, and only one of its equal rows.  Documents without an id stay."""
     classes = near_duplicates(documents.select(F.col("doc_id").alias("id"), "text"))
     dropped = classes.where("id <> class_id").select(F.col("id").alias("doc_id")).distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(*documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

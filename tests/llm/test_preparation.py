@@ -214,3 +214,11 @@ def test_pipeline_keeps_clean_documents_and_its_decisions(spark, sf001):
     for r in result.select("shard", "slot").collect():
         slots[r["shard"]].append(r["slot"])
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [("a", 1, "one two three four five six"), ("a", 1, "one two three four five six"), ("a", 2, "One two three four five six!"), ("b", 3, None), ("b", 3, None), ("b", 4, "alone"), ("b", None, "no id"), ("b", None, "no id")]
+    kept = pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "source string, doc_id long, text string"), "")
+    assert kept.columns == ["source", "doc_id", "text"]
+    assert Counter(tuple(r) for r in kept.collect()) == Counter([rows[0], rows[3], rows[5], rows[6], rows[7]])
