@@ -12,6 +12,7 @@ by the gradients behind it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,8 +32,9 @@ FREQUENT = 64
 ENDINGS = CLASSES * CLASSES - FREQUENT
 ROUNDS = 3
 SMOOTHING = 0.1
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 BUCKET_WORDS = 4_000_000
+TASK_TOKENS = 50_000_000
 _ROW_BITS = 16
 _SLICES = 64
 _BATCH = 8192
@@ -261,8 +263,8 @@ class Vocabulary:
         return cls(size, distinct, np.array([w for w, _, _ in top], dtype=np.uint64), np.concatenate((single, mass + SMOOTHING * types)) + SMOOTHING)
 
 
-def _trained(weights, frequent: np.ndarray, turn: int) -> BatchFunction:
-    """Changes of the weights after the texts of one round, in slices, each weighted by the gradients behind it."""
+def _trained(weights, frequent: np.ndarray, turn: int, teams: int) -> BatchFunction:
+    """Changes of the weights after the texts of one round, in slices, each weighted by the gradients behind it.  ``team`` deals the tasks to ``teams`` that are summed first."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old = weights.value
@@ -275,30 +277,33 @@ def _trained(weights, frequent: np.ndarray, turn: int) -> BatchFunction:
         seen = own.seen - old.seen
         change = np.concatenate((seen[:, None], seen[:, None] * seen[:, None], seen[:, None] * (own.rows - old.rows)), axis=1)
         parts = [(k, part.astype(np.float32).tobytes()) for k, part in enumerate(np.split(change, 2 * _SLICES)) if part.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["slice", "change"])
+        team = [TaskContext.get().partitionId() % teams] * len(parts)
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array(team, pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["slice", "team", "change"])
 
     return train
 
 
 def _summed(group: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(x.as_buffer(), dtype=np.float32).astype(np.float64) for x in group.column("change"))
-    return pa.table({"slice": group.column("slice")[:1], "change": pa.array([total.tobytes()], pa.binary())})
+    return pa.table({"slice": group.column("slice")[:1], "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
 def train(chunks: DataFrame, vocabulary: Vocabulary) -> Weights:
     """Weights after every learning text was read once, in ``ROUNDS`` rounds.
 
-    A round uses one task per core of the cluster, at most 1,024, as each returns a copy of the weights' changes.
+    Each task returns a copy of the weights' changes, so a round uses one task per core of the cluster or, where that is more, per ``TASK_TOKENS`` tokens.
     """
     context = chunks.sparkSession.sparkContext
     weights = Weights.start(vocabulary.mass)
-    read = chunks.select("words", "endings", "lengths", "learns", "tokens").coalesce(min(context.defaultParallelism, 1024))
+    tasks = max(context.defaultParallelism, vocabulary.size // TASK_TOKENS)
+    read = chunks.select("words", "endings", "lengths", "learns", "tokens").coalesce(tasks)
     for turn in range(ROUNDS):
         sent = context.broadcast(weights)
-        changes = read.mapInArrow(_trained(sent, vocabulary.frequent, turn), "slice int, change binary")
+        changes = read.mapInArrow(_trained(sent, vocabulary.frequent, turn, math.isqrt(tasks)), "slice int, team int, change binary")
+        by_team = changes.groupBy("slice", "team").applyInArrow(_summed, "slice int, change binary")
         rows, seen = weights.rows.copy(), weights.seen.copy()
-        for k, change in changes.groupBy("slice").applyInArrow(_summed, "slice int, change binary").collect():
-            total = np.frombuffer(change).reshape(-1, CLASSES + 2)
+        for k, change in by_team.groupBy("slice").applyInArrow(_summed, "slice int, change binary").collect():
+            total = np.frombuffer(change, dtype=np.float32).reshape(-1, CLASSES + 2).astype(np.float64)
             at = slice(k * len(total), (k + 1) * len(total))
             by = np.maximum(total[:, :1], 1e-30)
             rows[at] += total[:, 2:] / by
