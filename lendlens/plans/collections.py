@@ -26,8 +26,8 @@ from ..functions.dates import day_diff, month_label, month_start, utc_date
 from ..functions.numbers import band, count_if, pct, safe_ratio
 from ..functions.text import clean_key, loan_id_from_link
 from ..operators.relational import asc, desc, top_row
-from ..operators.skew import skew_join
-from ..sources.store import StageStore
+from ..operators.temporal import interval_join
+from ..sources.store import StageStore, materialize
 from ..sources.tables import LendingData
 from . import stages
 from .common import AS_OF, current_vintage, person_links, write_stage
@@ -224,13 +224,10 @@ def first_payment_label(vintage: DataFrame, missing: str = "null", bad_dpd: int
 # ---------------------------------------------------------------- call features
 
 
-def call_detail(vintage: DataFrame, calls: DataFrame, days_after_due: int = 60) -> DataFrame:
-    """Each loan's calls from origination to ``days_after_due`` after the due date, with timing bucket."""
-    loans = loan_due_dates(vintage)
-    clean = call_detail_clean(calls).where(F.col("call_day").isNotNull())
-    joined = skew_join(clean, loans, ["deal_reference"]).where(
-        F.col("call_day").between(F.col("start_date"), F.date_add("due_date", days_after_due))
-    )
+def call_detail(vintage: DataFrame, clean: DataFrame, days_after_due: int = 60) -> DataFrame:
+    """Each loan's cleaned calls from origination to ``days_after_due`` after the due date, with timing bucket."""
+    loans = loan_due_dates(vintage).withColumn("_until", F.date_add("due_date", days_after_due))
+    joined = interval_join(clean, loans, "deal_reference", "call_day", "start_date", "_until")
     dfd = day_diff("call_day", "due_date")
     bucket = (
         F.when(dfd < 0, F.lit("before")).when(dfd == 0, F.lit("on")).when(dfd <= 3, F.lit("1-3"))
@@ -269,17 +266,14 @@ def call_summary(detail: DataFrame) -> DataFrame:
     ).withColumn("invalid_rate", safe_ratio("invalid", "attempts"))
 
 
-def _cohort_calls(cohort: DataFrame, calls: DataFrame, cutoff_months: int) -> DataFrame:
-    loans = cohort.select("deal_reference", F.col("first_due_date").alias("due_date"))
-    clean = call_detail_clean(calls).where(F.col("call_day").isNotNull())
-    return skew_join(clean, loans, ["deal_reference"]).where(
-        F.col("call_day") <= F.add_months("due_date", cutoff_months)
-    )
+def cohort_calls(cohort: DataFrame, clean: DataFrame, cutoff_months: int = 1) -> DataFrame:
+    """Cleaned calls of cohort loans up to ``cutoff_months`` after the due date: the input of the call features."""
+    loans = cohort.select("deal_reference", F.col("first_due_date").alias("due_date"), F.add_months("first_due_date", cutoff_months).alias("_until"))
+    return interval_join(clean, loans, "deal_reference", "call_day", None, "_until").drop("_until")
 
 
-def call_timing_features(cohort: DataFrame, calls: DataFrame, cutoff_months: int = 1) -> DataFrame:
-    """First and last call before and on-or-after the due date, signed offsets and outcome counts per side."""
-    c = _cohort_calls(cohort, calls, cutoff_months)
+def call_timing_features(cohort: DataFrame, c: DataFrame) -> DataFrame:
+    """First and last call before and on-or-after the due date, signed offsets and outcome counts per side, from the cohort's calls ``c``."""
     before = F.col("call_day") < F.col("due_date")
     after = ~before
     cat = F.col("status_category")
@@ -306,15 +300,14 @@ def call_timing_features(cohort: DataFrame, calls: DataFrame, cutoff_months: int
     )
 
 
-def call_segment_features(cohort: DataFrame, calls: DataFrame, cutoff_months: int = 1) -> DataFrame:
-    """Seven overlapping call segments x (total, seven outcome groups, distinct collectors) per cohort loan.
+def call_segment_features(cohort: DataFrame, c: DataFrame) -> DataFrame:
+    """Seven overlapping call segments x (total, seven outcome groups, distinct collectors) per cohort loan, from the cohort's calls ``c``.
 
     One pass: calls are first aggregated per (loan, collector), which also
     yields each segment's distinct collectors as a count of collector rows.
     Counts are 0 for loans without calls; collector counts stay null then.
     The measures are written as SQL expressions, one per output column.
     """
-    c = _cohort_calls(cohort, calls, cutoff_months)
     per_collector_aggs = []
     count_cols = []
     for seg, pred in SEGMENT_PREDICATES.items():
@@ -363,12 +356,16 @@ def reminder_features(cohort: DataFrame, notifications: DataFrame, cutoff_months
     return out.select("deal_reference", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def collection_feature_table(cohort: DataFrame, vintage: DataFrame, calls: DataFrame, notifications: DataFrame,
+def collection_feature_table(cohort: DataFrame, vintage: DataFrame, clean: DataFrame, notifications: DataFrame,
                              cutoff_months: int = 1) -> DataFrame:
-    """One row per cohort loan: label, timing, call-segment and reminder features (all joins on the loan key)."""
+    """One row per cohort loan: label, timing, call-segment and reminder features (all joins on the loan key).
+
+    The cohort's cleaned calls are stored once and feed both sets of call features.
+    """
+    calls = materialize(cohort_calls(cohort, clean, cutoff_months))
     label = first_payment_label(vintage).select("deal_reference", "flag_bad", "dpd_mob1")
-    timing = call_timing_features(cohort, calls, cutoff_months)
-    segments = call_segment_features(cohort, calls, cutoff_months)
+    timing = call_timing_features(cohort, calls)
+    segments = call_segment_features(cohort, calls)
     reminders = reminder_features(cohort, notifications, cutoff_months)
     base = cohort.select("deal_reference", "lfs_customer_id", "cohort_month", "plafond", "ews_score", "flag_partner")
     return (
@@ -571,7 +568,7 @@ LARGE_DEBT, SMALL_DEBT = 20_000_000, 5_000_000
 RISK_GROUPS = ["LOW", "MEDIUM", "HIGH"]
 
 
-def collection_call_plan(vintage: DataFrame, calls: DataFrame, lists: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def collection_call_plan(vintage: DataFrame, clean: DataFrame, lists: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Per borrower with overdue loans: debt, calls so far, priority tier and calls left.
 
     Calls are reduced to one row per loan before they meet the loans, so a much-called loan costs one row.
@@ -581,7 +578,7 @@ def collection_call_plan(vintage: DataFrame, calls: DataFrame, lists: DataFrame,
     overdue = current_vintage(until.join(F.broadcast(last), ["business_date"]), "lfs_customer_id", "loan_status", "dpd", "plafond").where(
         (F.col("loan_status") == "ACTIVE") & (F.col("dpd") > 0))
     refused = F.coalesce(F.upper(F.trim("status")).isin("INVALID NUMBER", "REFUSE TO PAY"), F.lit(False))
-    called = call_detail_clean(calls).where(F.col("call_day") <= F.lit(as_of)).groupBy("deal_reference").agg(
+    called = clean.where(F.col("call_day") <= F.lit(as_of)).groupBy("deal_reference").agg(
         F.count(F.lit(1)).alias("_calls"), F.max(F.col("status_category").isin(*PICKUP_GROUPS)).alias("_reached"),
         F.max(F.struct("call_day", refused.alias("refused"))).alias("_last"))
     debts = overdue.join(called, ["deal_reference"], "left").groupBy("lfs_customer_id").agg(
@@ -609,7 +606,7 @@ def collection_call_plan(vintage: DataFrame, calls: DataFrame, lists: DataFrame,
 
 def build_collection_call_plan(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return write_stage(spark, "collection_call_plan", collection_call_plan(d.vintage, d.calls, d.lists, d.customers))
+    return write_stage(spark, "collection_call_plan", collection_call_plan(d.vintage, stages.clean_calls(spark, root), d.lists, d.customers))
 
 
 LOAN_SIZE_EDGES = [500_000, 1_000_000]
@@ -634,14 +631,14 @@ def collection_cost_benefit(features: DataFrame, detail: DataFrame, call_cost: f
     ).withColumn("net_value", F.col("expected_recovery") - F.col("cost"))
 
 
-def calls_around_closure(vintage: DataFrame, calls: DataFrame) -> DataFrame:
+def calls_around_closure(vintage: DataFrame, clean: DataFrame) -> DataFrame:
     """Distinct call days before and after each closed loan's closing date."""
     closed = top_row(
         current_vintage(vintage, "loan_status", "closed_date").where((F.col("loan_status") == "CLOSED") & F.col("closed_date").isNotNull())
         .select("deal_reference", "business_date", "closed_date"),
         ["deal_reference"], [asc("business_date")],
     ).select("deal_reference", "closed_date")
-    days = call_detail_clean(calls).where(F.col("call_day").isNotNull()).select("deal_reference", "call_day").distinct()
+    days = clean.where(F.col("call_day").isNotNull()).select("deal_reference", "call_day").distinct()
     per_loan = days.join(closed, ["deal_reference"], "inner").groupBy("deal_reference").agg(
         count_if(F.col("call_day") < F.col("closed_date")).alias("call_days_before"),
         count_if(F.col("call_day") > F.col("closed_date")).alias("call_days_after"),
@@ -660,7 +657,7 @@ def _cohort(d: LendingData) -> DataFrame:
 
 
 def _features(d: LendingData) -> DataFrame:
-    return collection_feature_table(_cohort(d), d.vintage, d.calls, d.notifications)
+    return collection_feature_table(_cohort(d), d.vintage, stages.clean_calls(spark, root), d.notifications)
 
 
 def build_collection_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -672,7 +669,7 @@ def build_first_payment_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_call_detail_clean(spark: SparkSession, root: str) -> DataFrame:
-    return call_detail_clean(LendingData(spark, root).calls).select(*CLEAN_COLUMNS)
+    return stages.clean_calls(spark, root).select(*CLEAN_COLUMNS)
 
 
 def build_call_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -687,7 +684,8 @@ def build_call_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_call_timing_features(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_timing_features(stages.collection_cohort(spark, root), d.calls)
+    cohort = stages.collection_cohort(spark, root)
+    return call_timing_features(cohort, cohort_calls(cohort, stages.clean_calls(spark, root)))
 
 
 def build_reminder_features(spark: SparkSession, root: str) -> DataFrame:
@@ -697,7 +695,8 @@ def build_reminder_features(spark: SparkSession, root: str) -> DataFrame:
 
 def build_call_segment_features(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return call_segment_features(stages.collection_cohort(spark, root), d.calls)
+    cohort = stages.collection_cohort(spark, root)
+    return call_segment_features(cohort, cohort_calls(cohort, stages.clean_calls(spark, root)))
 
 
 def build_collection_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -750,7 +749,7 @@ def build_collection_cost_benefit(spark: SparkSession, root: str) -> DataFrame:
 
 def build_calls_around_closure(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return calls_around_closure(d.vintage, d.calls)
+    return calls_around_closure(d.vintage, stages.clean_calls(spark, root))
 
 
 def collection_model_refresh(spark: SparkSession, root: str, store: StageStore | None = None) -> DataFrame:

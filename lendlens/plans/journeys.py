@@ -3,11 +3,10 @@
 An offer's window runs from its creation to its agreement (or its expiry when
 it was never agreed).  App events and campaign messages of the offer's
 customer inside that window are the journey.  Events meet offers through an
-equi-join on customer_id with a residual time-range filter; the app-event
-table is the largest and one test account holds about a tenth of it, so the
-join relies on adaptive execution splitting that customer's partition, and
-every per-offer result is an aggregate (combined map-side) rather than a
-window over a customer's events.
+equi-join on customer_id and week; the app-event table is the largest and one test
+account holds about a tenth of it, so the weeks spread that customer over many
+tasks, and every per-offer result is an aggregate (combined map-side) rather
+than a window over a customer's events.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from ..functions.dates import day_diff, month_label, month_start, utc_date
 from ..functions.numbers import count_if, pct
 from ..functions.text import like_any
 from ..operators.relational import desc, top_row
-from ..operators.skew import skew_join
+from ..operators.temporal import interval_join, last_before
 from ..sources.store import StageStore, input_fingerprint
 from ..sources.tables import LendingData
 from . import stages
@@ -117,11 +116,8 @@ def journey_stage_events(current: DataFrame, events: DataFrame) -> DataFrame:
     event_cols = ["event_time", "customer_id", "event_name", "session_id", "device_platform", "event_props",
                   "ingested_at"]
     ev = events.select(*event_cols).where(F.col("customer_id").isNotNull())
-    # Repeated events collapse after the window filter, so only in-window events are shuffled for it;
-    # the join spreads a hot customer's events over salts.
-    joined = skew_join(ev, offers, ["customer_id"]).where(
-        F.col("event_time").between(F.col("created_at"), F.col("window_end"))
-    ).dropDuplicates(["loan_offer_id", *event_cols])
+    # Repeated events collapse after the window filter, so only in-window events are shuffled for it.
+    joined = interval_join(ev, offers, "customer_id", "event_time", "created_at", "window_end").dropDuplicates(["loan_offer_id", *event_cols])
     return joined.select("loan_offer_id", "customer_id", "event_time", "event_name", "session_id",
                          stage_name().alias("stage_name"))
 
@@ -214,7 +210,7 @@ def _offer_messages(current: DataFrame, normalized: DataFrame) -> DataFrame:
     offers = offer_windows(current).where(F.col("customer_id").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "window_end"
     )
-    return skew_join(normalized, offers, ["customer_id"]).where(
+    return interval_join(normalized, offers, "customer_id", "event_ts", "created_at", "window_end").where(
         (F.col("event_ts") > F.col("created_at")) & (F.col("event_ts") < F.col("window_end"))
     )
 
@@ -264,11 +260,10 @@ def channel_engagement(channel_features: DataFrame) -> DataFrame:
 def notification_timeline(current: DataFrame, normalized: DataFrame, days_before: int = 30) -> DataFrame:
     """Messages from 30 days before each offer onward, placed on the offer timeline."""
     offers = offer_windows(current).where(F.col("customer_id").isNotNull()).select(
-        "loan_offer_id", "customer_id", "created_at", "window_end", "agreement_agreed_at"
+        "loan_offer_id", "customer_id", "created_at", "window_end", "agreement_agreed_at",
+        (F.col("created_at") - F.make_dt_interval(F.lit(days_before))).alias("_from"),
     )
-    pairs = skew_join(normalized, offers, ["customer_id"]).where(
-        F.col("event_ts") >= F.col("created_at") - F.expr(f"INTERVAL {days_before} DAYS")
-    ).withColumn("days_from_offer", day_diff(utc_date("event_ts"), utc_date("created_at")))
+    pairs = interval_join(normalized, offers, "customer_id", "event_ts", "_from", None).withColumn("days_from_offer", day_diff(utc_date("event_ts"), utc_date("created_at")))
     offsets = pairs.groupBy("loan_offer_id").agg(
         F.min("days_from_offer").alias("first_offset"), F.max("days_from_offer").alias("last_offset")
     )
@@ -314,16 +309,13 @@ def journey_with_notifications(current: DataFrame, stage_features: DataFrame, ch
 
 
 def last_touch_latency(current: DataFrame, normalized: DataFrame) -> DataFrame:
-    """For agreed offers: the last message at or before agreement, its channel and the days to agreement."""
-    agreed = current.where(F.col("agreement_agreed_at").isNotNull() & F.col("customer_id").isNotNull()).select(
+    """For every agreed offer: the last message at or before agreement, its channel and the days to agreement; null without a message or customer."""
+    agreed = current.where(F.col("agreement_agreed_at").isNotNull()).select(
         "loan_offer_id", "customer_id", "created_at", "agreement_agreed_at"
     )
-    touches = skew_join(normalized, agreed.select("loan_offer_id", "customer_id", "agreement_agreed_at"), ["customer_id"]).where(F.col("event_ts") <= F.col("agreement_agreed_at"))
-    last = touches.groupBy("loan_offer_id").agg(
-        F.min(F.struct((-F.unix_micros("event_ts")).alias("t"), F.col("channel").alias("c"),
-                       F.col("event_type").alias("e"), F.col("event_ts").alias("ts"))).alias("_l")
-    ).select("loan_offer_id", F.col("_l.ts").alias("last_touch_ts"), F.col("_l.c").alias("last_channel"))
-    out = agreed.join(last, ["loan_offer_id"], "left")
+    messages = normalized.select("customer_id", "channel", "event_type", "event_ts")
+    out = last_before(agreed, messages, "customer_id", "agreement_agreed_at", "event_ts", ["channel", "event_type"]).withColumns(
+        {"last_touch_ts": F.col("last.event_ts"), "last_channel": F.col("last.channel")})
     source = F.when(month_start(utc_date("agreement_agreed_at")) > month_start(utc_date("created_at")),
                     F.lit("carry over")).otherwise(F.lit("new"))
     return out.select("loan_offer_id", "customer_id", source.alias("source"), "last_touch_ts", "last_channel",

@@ -15,7 +15,8 @@ from ..functions.dates import utc_date, utc_hour
 from ..functions.numbers import count_if, pct
 from ..functions.text import loan_id_from_link
 from ..sources.tables import LendingData
-from .collections import PICKUP_GROUPS, call_detail_clean
+from . import stages
+from .collections import PICKUP_GROUPS
 from .common import write_stage
 
 MONITOR_KEYS = ["activity_date", "activity_type", "status", "is_dpd", "channel", "category"]
@@ -24,9 +25,9 @@ LOCAL_OFFSET_HOURS = 7
 BUSINESS_HOURS = (8, 20)
 
 
-def activity_rows(calls: DataFrame, notifications: DataFrame) -> DataFrame:
+def activity_rows(clean: DataFrame, notifications: DataFrame) -> DataFrame:
     """Calls and reminders as one stream of activity rows with contact flags."""
-    c = call_detail_clean(calls).where(F.col("deal_reference").isNotNull() & F.col("call_day").isNotNull())
+    c = clean.where(F.col("deal_reference").isNotNull() & F.col("call_day").isNotNull())
     cat = F.col("status_category")
     call_rows = c.select(
         F.col("call_day").alias("activity_date"), F.lit("Collection_Call").alias("activity_type"),
@@ -50,9 +51,9 @@ def activity_rows(calls: DataFrame, notifications: DataFrame) -> DataFrame:
     return call_rows.unionByName(note_rows)
 
 
-def activity_monitor(calls: DataFrame, notifications: DataFrame) -> DataFrame:
+def activity_monitor(clean: DataFrame, notifications: DataFrame) -> DataFrame:
     """Per day, type, status, DPD flag, channel and category: volume, collectors, loans and flag sums."""
-    rows = activity_rows(calls, notifications)
+    rows = activity_rows(clean, notifications)
     main = rows.groupBy(*MONITOR_KEYS).agg(
         F.count(F.lit(1)).cast("bigint").alias("activity_count"),
         count_if(F.col("active")).alias("active_calls"), count_if(F.col("answered")).alias("answered_calls"),
@@ -86,12 +87,12 @@ def activity_health(monitor: DataFrame, floor: int = 10) -> DataFrame:
     return out.withColumn("alert", alert)
 
 
-def activity_by_hour(calls: DataFrame, notifications: DataFrame) -> DataFrame:
+def activity_by_hour(clean: DataFrame, notifications: DataFrame) -> DataFrame:
     """Reminder read rate by local send hour and call answer rate by call hour, with a business-hours flag."""
     notes = notifications.select(F.lit("Push_Notification").alias("activity_type"),
                                  utc_hour("notification_created_at", LOCAL_OFFSET_HOURS).alias("hour"),
                                  (F.col("notification_status") == "READ").alias("_pos"))
-    c = call_detail_clean(calls).where(F.col("call_ts").isNotNull()).select(
+    c = clean.where(F.col("call_ts").isNotNull()).select(
         F.lit("Collection_Call").alias("activity_type"), F.hour("call_ts").cast("bigint").alias("hour"),
         F.col("status_category").isin(*PICKUP_GROUPS).alias("_pos"),
     )
@@ -108,14 +109,14 @@ def activity_by_hour(calls: DataFrame, notifications: DataFrame) -> DataFrame:
 
 def build_activity_monitor(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return write_stage(spark, "activity_monitor", activity_monitor(d.calls, d.notifications))
+    return write_stage(spark, "activity_monitor", activity_monitor(stages.clean_calls(spark, root), d.notifications))
 
 
 def build_activity_health(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return activity_health(activity_monitor(d.calls, d.notifications))
+    return activity_health(activity_monitor(stages.clean_calls(spark, root), d.notifications))
 
 
 def build_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return activity_by_hour(d.calls, d.notifications)
+    return activity_by_hour(stages.clean_calls(spark, root), d.notifications)

@@ -379,9 +379,7 @@ def build_dq_filter_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dq_date_lag(spark: SparkSession, root: str) -> DataFrame:
-    from .collections import call_detail_clean
-
-    return dq_date_lag(call_detail_clean(LendingData(spark, root).calls))
+    return dq_date_lag(stages.clean_calls(spark, root))
 
 
 def build_dq_lookback_provenance(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ norm AS (
     UNION ALL SELECT customer_id, ch, 'Sent', event_ts, campaign_name FROM r WHERE ch = 'whatsapp'
     UNION ALL SELECT customer_id, ch, 'Click', read_at, campaign_name FROM r WHERE ch = 'whatsapp' AND read_at IS NOT NULL
 ),
-ag AS (SELECT * FROM cur WHERE agreement_agreed_at IS NOT NULL AND customer_id IS NOT NULL),
+ag AS (SELECT * FROM cur WHERE agreement_agreed_at IS NOT NULL),
 t AS (SELECT a.loan_offer_id, arg_min(n.event_ts, (-epoch_us(n.event_ts), n.channel, n.event_type)) AS ts,
              arg_min(n.channel, (-epoch_us(n.event_ts), n.channel, n.event_type)) AS ch
       FROM ag a JOIN norm n ON n.customer_id = a.customer_id AND n.event_ts <= a.agreement_agreed_at GROUP BY 1)

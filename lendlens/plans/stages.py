@@ -62,6 +62,13 @@ def collection_cohort(spark: SparkSession, root: str) -> DataFrame:
                         lambda: cohort(d.vintage, d.customers, d.lists))
 
 
+def clean_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The vendors' call log, deduplicated and cleaned once for all call reports."""
+    from .collections import call_detail_clean
+
+    return shared_stage(spark, root, "clean_calls", ["collection_calls"], lambda: call_detail_clean(LendingData(spark, root).calls))
+
+
 def collection_features(spark: SparkSession, root: str) -> DataFrame:
     from .collections import collection_feature_table
 
@@ -69,7 +76,7 @@ def collection_features(spark: SparkSession, root: str) -> DataFrame:
     return shared_stage(
         spark, root, "collection_features",
         ["loan_vintage", "bank_customers", "eligibility_lists", "collection_calls", "notifications"],
-        lambda: collection_feature_table(collection_cohort(spark, root), d.vintage, d.calls, d.notifications),
+        lambda: collection_feature_table(collection_cohort(spark, root), d.vintage, clean_calls(spark, root), d.notifications),
     )
 
 
@@ -78,7 +85,7 @@ def call_detail(spark: SparkSession, root: str) -> DataFrame:
 
     d = LendingData(spark, root)
     return shared_stage(spark, root, "call_detail", ["loan_vintage", "collection_calls"],
-                        lambda: detail(d.vintage, d.calls))
+                        lambda: detail(d.vintage, clean_calls(spark, root)))
 
 
 def current_offers(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlens.operators.ranking import auc_ks, nearest_rank_quantiles
 from lendlens.operators.relational import asc, desc, global_row_number, top_row, top_ties
 from lendlens.plans import offers, portfolio, scores
-from lendlens.plans.collections import call_detail_clean, call_segment_features, reminder_features
+from lendlens.plans.collections import call_detail_clean, call_segment_features, cohort_calls, reminder_features
 
 D = dt.date
 TS = dt.datetime
@@ -147,7 +147,7 @@ def test_loan_without_calls_gets_zero_counts_and_null_collectors(spark):
         [(D(2025, 2, 6), "2025-02-05", "10:00:00", "L1", 0, "PTP", None, "col1", "Main Phone", "RPC", "MANUAL", "v")],
         SCHEMAS["collection_calls"],
     )
-    seg = {r.deal_reference: r for r in call_segment_features(cohort, calls).collect()}
+    seg = {r.deal_reference: r for r in call_segment_features(cohort, cohort_calls(cohort, call_detail_clean(calls))).collect()}
     assert seg["L2"].pred_total_calls == 0 and seg["L2"].manual_total_calls == 0 and seg["L2"].manual_collectors is None
     # A call on the due date with a null remark is manual.
     assert seg["L1"].manual_total_calls == 1 and seg["L1"].manual_commitment_payment == 1 and seg["L1"].manual_collectors == 1
@@ -176,23 +176,6 @@ def test_campaign_lookback_prefers_previous_month(spark):
     assert row.ews_calibrated_scores_bin == "2" and row.risk_group == "LOW"
 
 
-def test_skew_join_equals_plain_join_with_a_hot_key(spark):
-    from lendlens.operators.skew import hot_keys, skew_join
-
-    # One made-up key holds half of the rows of the large side.
-    big = spark.range(0, 2000).select(
-        F.when(F.col("id") % 2 == 0, F.lit("HOT")).otherwise((F.col("id") % 500).cast("string")).alias("k"),
-        F.col("id").alias("v"),
-    )
-    small = spark.createDataFrame([("HOT", "h1"), ("HOT", "h2"), ("1", "a"), ("3", "b"), ("999", "z")], "k string, w string")
-    assert [r.k for r in hot_keys(big, ["k"]).collect()] == ["HOT"]
-    for how in ("inner", "left"):
-        salted = skew_join(big, small, ["k"], how=how)
-        plain = big.join(small, ["k"], how)
-        assert salted.columns == plain.columns
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-
-
 def test_top_row_with_a_hot_key_matches_a_window(spark):
     from pyspark.sql import Window
 

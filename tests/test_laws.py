@@ -65,14 +65,16 @@ def test_score_unify_keeps_plus_drops_equal_distinct_input(spark, odd):
 def test_predictive_plus_manual_is_every_call(spark, sf001):
     d = LendingData(spark, sf001)
     cohort = collections.collection_cohort(d.vintage, d.customers, d.lists)
-    seg = collections.call_segment_features(cohort, d.calls)
-    timing = collections.call_timing_features(cohort, d.calls)
+    clean = collections.call_detail_clean(d.calls)
+    calls = collections.cohort_calls(cohort, clean)
+    seg = collections.call_segment_features(cohort, calls)
+    timing = collections.call_timing_features(cohort, calls)
     both = seg.join(timing, "deal_reference")
     total = F.col("pred_total_calls") + F.col("manual_total_calls")
     sides = F.col("commitment_before_due") + F.col("commitment_after_due")
     assert both.where(F.col("pred_commitment_payment") + F.col("manual_commitment_payment") != sides).count() == 0
     assert both.where(total < 0).count() == 0
-    feats = collections.collection_feature_table(cohort, d.vintage, d.calls, d.notifications)
+    feats = collections.collection_feature_table(cohort, d.vintage, clean, d.notifications)
     assert feats.count() == cohort.count() == feats.select("deal_reference").distinct().count()
 
 
