@@ -20,14 +20,18 @@ from ..sources.store import StageStore, input_fingerprint
 from ..sources.tables import LendingData
 
 
+def folder_table(root: str, name: str) -> str:
+    """The name of a stored table that belongs to one data folder, so that jobs on two folders never replace each other's tables."""
+    return f"{name}_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def shared_stage(spark: SparkSession, root: str, name: str, tables: Sequence[str],
                  build: Callable[[], DataFrame], **params) -> DataFrame:
     """Stored stage ``name`` for the tables of ``root``: reused when its inputs are unchanged."""
     root = root.rstrip("/")
     paths = [f"{root}/{t}.parquet" for t in tables]
     fp = input_fingerprint(spark, paths, {"root": root, "stage": name, **params})
-    folder_key = hashlib.sha256(root.encode()).hexdigest()[:10]
-    return StageStore(spark).stage(f"{name}_{folder_key}", build, fp)
+    return StageStore(spark).stage(folder_table(root, name), build, fp)
 
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    return f"{data_root()}/sf0.1"
