@@ -62,7 +62,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None
@@ -76,7 +76,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under a new name and move it over ``path``, so readers see the old text or the new one."""
     fs, fresh = _hadoop_fs(spark, f"{path}.{uuid.uuid4().hex}")
     out = fs.create(fresh, True)
@@ -139,7 +139,7 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def _current(self, name: str) -> str | None:
-        version = _read_text(self.spark, f"{self.path(name)}/_CURRENT")
+        version = read_text(self.spark, f"{self.path(name)}/_CURRENT")
         if version is None and path_exists(self.spark, f"{self.path(name)}/_CURRENT"):
             raise ValueError(f"the pointer file of stage table {name!r} is empty")
         return f"{self.path(name)}/{version}" if version else None
@@ -177,8 +177,8 @@ class StageStore:
         if check is not None:
             check(self.spark.read.parquet(target))
         if fingerprint is not None:
-            _write_text(self.spark, f"{target}/{_FINGERPRINT}", fingerprint)
-        _write_text(self.spark, f"{self.path(name)}/_CURRENT", version)
+            write_text(self.spark, f"{target}/{_FINGERPRINT}", fingerprint)
+        write_text(self.spark, f"{self.path(name)}/_CURRENT", version)
         return self.spark.read.parquet(target)
 
     def backup(self, name: str, suffix: str = "backup") -> bool:
@@ -190,12 +190,12 @@ class StageStore:
 
     def fingerprint_of(self, name: str) -> str | None:
         current = self._current(name)
-        return _read_text(self.spark, f"{current}/{_FINGERPRINT}") if current else None
+        return read_text(self.spark, f"{current}/{_FINGERPRINT}") if current else None
 
     def stage(self, name: str, build: Callable[[], DataFrame], fingerprint: str, **write_opts) -> DataFrame:
         """Reuse stage ``name`` when it was written with ``fingerprint``, else build and write it."""
         current = self._current(name)
-        if current is not None and _read_text(self.spark, f"{current}/{_FINGERPRINT}") == fingerprint:
+        if current is not None and read_text(self.spark, f"{current}/{_FINGERPRINT}") == fingerprint:
             return self.spark.read.parquet(current)
         return self.replace(name, build(), fingerprint=fingerprint, **write_opts)
 
@@ -204,18 +204,18 @@ class StageStore:
         return f"{self.path(name)}/{self._new_version()}"
 
     def mark_current(self, name: str, version_path: str) -> None:
-        _write_text(self.spark, f"{self.path(name)}/_CURRENT", version_path.rstrip("/").rsplit("/", 1)[-1])
+        write_text(self.spark, f"{self.path(name)}/_CURRENT", version_path.rstrip("/").rsplit("/", 1)[-1])
 
     def current_path(self, name: str) -> str | None:
         return self._current(name)
 
     def save_fingerprint(self, version_path: str, fingerprint: str) -> None:
-        _write_text(self.spark, f"{version_path}/{_FINGERPRINT}", fingerprint)
+        write_text(self.spark, f"{version_path}/{_FINGERPRINT}", fingerprint)
 
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as headed CSV (a new version of ``name``) and read it back with its schema."""
         version = self._new_version()
         target = f"{self.path(name)}/{version}"
         df.write.mode("errorifexists").option("header", True).csv(target)
-        _write_text(self.spark, f"{self.path(name)}/_CURRENT", version)
+        write_text(self.spark, f"{self.path(name)}/_CURRENT", version)
         return self.spark.read.schema(df.schema).option("header", True).csv(target)

@@ -6,11 +6,9 @@ before the greatest call day seen in earlier reports is dropped as late, and
 an exact repeat of a kept row is dropped.  Both rules are Spark's own event-time
 machinery: a watermark on the call day and ``dropDuplicatesWithinWatermark``.
 
-Kept rows go to a Parquet file sink, which with its checkpoint is exactly-once:
-a restart resumes after the last committed report and never writes a report
-twice.  The monitor (calls, distinct loans and contact flags per day, channel
-and outcome) is an aggregate over the kept rows, so it equals the batch
-monitor whenever no row was late.
+The monitor (calls, distinct loans and contact flags per day, channel and outcome) is kept per call day, next to the counts per
+loan that it is made of.  A report changes only the call days it mentions, and a restart resumes after the last published report.
+The result equals the batch monitor whenever no row was late.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from ..functions.numbers import count_if
 from ..functions.text import clean_key
 from ..plans.collections import call_day_expr, clean_call_rows
 from ..sources.schemas import SCHEMAS
-from ..sources.store import StageStore
+from .parts import PartTables
 
 MONITOR_KEYS = ["call_day", "channel", "status_category"]
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -77,44 +75,57 @@ def kept_calls(call_stream: DataFrame, lateness_days: int = 30) -> DataFrame:
     return clean_call_rows(deduped)
 
 
+def loan_counts(kept: DataFrame) -> DataFrame:
+    """Calls and contact flags per call day, channel, outcome group and loan."""
+    return kept.groupBy(*MONITOR_KEYS, "deal_reference").agg(
+        F.count(F.lit(1)).alias("calls"), count_if(F.col("is_rpc")).alias("rpc_calls"), count_if(F.col("is_ptp")).alias("ptp_calls")
+    )
+
+
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """Counts of several reports added per call day, channel, outcome group and loan."""
+    return counts.groupBy(*MONITOR_KEYS, "deal_reference").agg(*[F.sum(c).alias(c) for c in ("calls", "rpc_calls", "ptp_calls")])
+
+
+def monitor_of(counts: DataFrame) -> DataFrame:
+    """Per call day, channel and outcome group: calls, distinct loans, right-party and promise-to-pay calls."""
+    return counts.groupBy(*MONITOR_KEYS).agg(
+        F.sum("calls").cast("bigint").alias("calls"), F.count(F.lit(1)).cast("bigint").alias("loans"),
+        F.sum("rpc_calls").cast("bigint").alias("rpc_calls"), F.sum("ptp_calls").cast("bigint").alias("ptp_calls"),
+    )
+
+
+def call_monitor(kept: DataFrame) -> DataFrame:
+    """The monitor of a whole table of cleaned calls."""
+    return monitor_of(loan_counts(kept))
+
+
 def start_call_monitor_stream(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, lateness_days: int = 30,
+    spark: SparkSession, source_dir: str, tables: PartTables, checkpoint_dir: str, lateness_days: int = 30,
     reports_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Stream the report files under ``source_dir`` (oldest first, ``reports_per_batch`` per batch) into ``sink_dir``."""
+    """Stream the report files under ``source_dir`` (oldest first, ``reports_per_batch`` per batch) into the monitor's tables."""
     stream = (
         spark.readStream.schema(SCHEMAS["collection_calls"])
         .option("maxFilesPerTrigger", reports_per_batch)
         .parquet(source_dir)
     )
-    kept = kept_calls(stream, lateness_days)
     return (
-        kept.writeStream.format("parquet")
-        .option("path", sink_dir)
+        kept_calls(stream, lateness_days).writeStream
+        .foreachBatch(lambda kept, batch_id: tables.update(batch_id, loan_counts(kept), "loan_counts", merged_counts, {"monitor": monitor_of}))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def call_monitor(kept: DataFrame) -> DataFrame:
-    """Per call day, channel and outcome group: calls, distinct loans, right-party and promise-to-pay calls."""
-    per_loan = kept.groupBy(*MONITOR_KEYS, "deal_reference").agg(
-        F.count(F.lit(1)).alias("_n"), count_if(F.col("is_rpc")).alias("_rpc"), count_if(F.col("is_ptp")).alias("_ptp")
-    )
-    return per_loan.groupBy(*MONITOR_KEYS).agg(
-        F.sum("_n").cast("bigint").alias("calls"),
-        F.count(F.lit(1)).cast("bigint").alias("loans"),
-        F.sum("_rpc").cast("bigint").alias("rpc_calls"),
-        F.sum("_ptp").cast("bigint").alias("ptp_calls"),
-    )
-
-
-def run_call_monitor(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                     lateness_days: int = 30, state_partitions: int | None = None, result_table: str = "stream_call_monitor") -> DataFrame:
-    """Process every report not yet processed, then write the monitor over all kept calls to ``result_table`` and return it."""
+def run_call_monitor(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                     lateness_days: int = 30, state_partitions: int | None = None) -> DataFrame:
+    """Process every report not yet processed and return the monitor, which is stored under ``table_dir``."""
+    tables = PartTables(spark, table_dir, "call_day")
     with stream_settings(spark, state_partitions):
-        query = start_call_monitor_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness_days)
+        query = start_call_monitor_stream(spark, source_dir, tables, checkpoint_dir, lateness_days)
     query.awaitTermination()
-    return StageStore(spark).replace(result_table, call_monitor(spark.read.parquet(sink_dir)))
+    monitor = tables.read("monitor")
+    columns = [*MONITOR_KEYS, "calls", "loans", "rpc_calls", "ptp_calls"]
+    return monitor.select(*columns) if monitor is not None else spark.createDataFrame([], "call_day date, channel string, status_category string, calls bigint, loans bigint, rpc_calls bigint, ptp_calls bigint")

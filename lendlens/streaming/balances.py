@@ -2,14 +2,13 @@
 
 Closing-balance snapshots arrive one day at a time.  Each micro-batch is
 reduced to one balance per account and day (repeated rows collapse, distinct
-rows of one account and day are summed), merged into a per-account state
-table that keeps each account's newest day, and the per-customer result is
-rebuilt from that state.  An account missing from later days keeps its last
-balance.
-
-State and result are versioned tables in the stage store; the state records
-the last micro-batch it includes, so a batch replayed after a restart is
-recognised and skipped: nothing is lost or counted twice.
+rows of one account and day are summed) and merged into a per-account state that
+keeps each account's newest day.  An account missing from later days keeps its
+last balance.
+
+Accounts are dealt to buckets.  A batch rewrites the buckets it touches, and next to
+each bucket's state the sums of its customers; the result adds those sums.  State and sums are published together with the
+batch they include, so nothing is lost or counted twice after a stop.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.relational import desc, top_row
 from ..sources.schemas import SCHEMAS
-from ..sources.store import StageStore
 from .activity import data_batches_only
+from .parts import PartTables
 
 STATE_COLUMNS = ["account_number", "customer_id", "currency_code", "full_date", "balance"]
 
@@ -42,67 +41,58 @@ def merge_account_state(state: DataFrame | None, day_balances: DataFrame) -> Dat
     return top_row(state.select(*STATE_COLUMNS).unionByName(latest), ["account_number"], [desc("full_date")])
 
 
-def customer_balances(state: DataFrame) -> DataFrame:
-    """Current balance, accounts and last date per customer and currency from the account state."""
-    return state.groupBy("customer_id", "currency_code").agg(
+def customer_balances(state: DataFrame, *within: str) -> DataFrame:
+    """Current balance, accounts and last date per customer and currency (and the columns ``within``) from the account state."""
+    return state.groupBy("customer_id", "currency_code", *within).agg(
         F.sum("balance").alias("current_balance"),
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.max("full_date").alias("last_date"),
     )
 
 
-class BalanceStreamWriter:
-    """foreachBatch handler: merge a batch into the account state and rebuild the customer table.
+def newest_balances(balances: DataFrame) -> DataFrame:
+    """Each account's balance of its newest day."""
+    return top_row(balances, ["account_number"], [desc("full_date")])
+
+
+def combined_sums(sums: DataFrame) -> DataFrame:
+    """The current balance per customer and currency from the sums of all buckets."""
+    return sums.groupBy("customer_id", "currency_code").agg(
+        F.sum("current_balance").cast("decimal(38,9)").alias("current_balance"), F.sum("accounts").cast("bigint").alias("accounts"), F.max("last_date").alias("last_date"))
 
-    The state table carries the id of the last batch merged into it, written
-    in the same table version, so a replayed batch is recognised and skipped.
-    """
 
-    def __init__(self, store: StageStore, state_table: str, result_table: str):
-        self.store = store
-        self.state_table = state_table
-        self.result_table = result_table
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.store.read(self.state_table) if self.store.exists(self.state_table) else None
-        if state is not None:
-            done = state.agg(F.max("batch_id")).first()[0]
-            if done is not None and batch_id <= done:
-                # The stop may have come between the two writes, so the result is rebuilt from the state.
-                self.store.replace(self.result_table, customer_balances(state))
-                return
-        merged = merge_account_state(state, account_day_balances(batch)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        stored = self.store.replace(self.state_table, merged)
-        self.store.replace(self.result_table, customer_balances(stored))
-
-
-def start_balance_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: StageStore,
-                         state_table: str, result_table: str, days_per_batch: int = 1) -> StreamingQuery:
-    """Stream the daily balance files under ``source_dir`` (oldest first) into the state and result tables."""
+def start_balance_stream(spark: SparkSession, source_dir: str, tables: PartTables, checkpoint_dir: str, buckets: int = 8, days_per_batch: int = 1) -> StreamingQuery:
+    """Stream the daily balance files under ``source_dir`` (oldest first) into the account state and the customers' sums."""
     stream = (
         spark.readStream.schema(SCHEMAS["account_balances"])
         .option("maxFilesPerTrigger", days_per_batch)
         .parquet(source_dir)
     )
-    writer = BalanceStreamWriter(store, state_table, result_table)
+    bucket = F.pmod(F.xxhash64("account_number"), F.lit(buckets)).cast("int")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        day = account_day_balances(batch).select(*STATE_COLUMNS, bucket.alias("bucket"))
+        tables.update(batch_id, day, "accounts", newest_balances, {"customers": lambda state: customer_balances(state, "bucket")})
+
     return (
-        stream.writeStream.foreachBatch(writer)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def run_balance_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: StageStore | None = None,
-                       state_table: str = "stream_account_state", result_table: str = "stream_customer_balance") -> DataFrame:
-    """Process every balance day not yet processed and return the per-customer result table."""
-    store = store or StageStore(spark)
+def run_balance_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, buckets: int = 8) -> DataFrame:
+    """Process every balance day not yet processed and return the current balances, whose tables are stored under ``table_dir``.
+
+    Choose ``buckets`` so that one holds about a gigabyte of accounts, and keep the number for as long as the tables live.
+    """
+    tables = PartTables(spark, table_dir, "bucket")
     with data_batches_only(spark):
-        query = start_balance_stream(spark, source_dir, checkpoint_dir, store, state_table, result_table)
+        query = start_balance_stream(spark, source_dir, tables, checkpoint_dir, buckets)
     query.awaitTermination()
-    return store.read(result_table).select("customer_id", "currency_code", "current_balance", "accounts", "last_date")
+    sums = tables.read("customers")
+    return combined_sums(sums if sums is not None else current_balance_batch(spark.createDataFrame([], SCHEMAS["account_balances"])))
 
 
 def current_balance_batch(balances: DataFrame) -> DataFrame:
