@@ -84,23 +84,45 @@ SPELLINGS = {
 }
 
 
+# Where a copyright notice begins, in lower case: the sign or the word before a year or a placeholder, or both together.  "Copyright license" and a clause "(c)" are wording of a licence.
+_NOTICE = r"copyright\s*(?:\(c\)|©)|(?:copyright|\(c\)|©)\s*(?=[<\[{]|(?:19|20)\d\d)"
+_MARK = "\u0001"
+
+
 def canonical(text: Column) -> Column:
-    """A text in lower case with one spelling, without copyright lines and punctuation; line breaks stay."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright\b|\(c\)|©).*$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    """A text in lower case with one spelling and without punctuation; line breaks stay, and a mark stands where a copyright notice begins."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NOTICE, _MARK)
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_MARK}]+", " ")
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(usual))
     return text
 
 
+def _digest(text: Column) -> Column:
+    """Digest of a canonical text as one line, so that wrapping does not matter."""
+    text = F.trim(F.regexp_replace(text, r"\s+", " "))
+    for other, usual in SPELLINGS.items():
+        if " " in other:
+            text = F.replace(text, F.lit(other), F.lit(usual))
+    return F.sha2(text, 256)
+
+
 def _digests(form: Column) -> Column:
-    """Digests of the whole canonical form, of each paragraph and of each line, with their kind."""
+    """Digests of the whole canonical form, of each paragraph and of each line, with their kind.
+
+    A notice ends with its paragraph, whatever the wrapping, or with its line, if the terms follow at once: both forms count.
+    """
+    part = lambda kind: lambda text: F.struct(F.lit(kind).alias("part"), _digest(text).alias("digest"))
+    blank = r"\n[ \n]*\n"
+
+    def by_line(lines: Column) -> Column:
+        return F.concat(F.array(part("text")(lines)), F.transform(F.split(lines, blank), part("paragraph")), F.transform(F.split(lines, r"\n"), part("line")))
 
-    def part(kind: str):
-        return lambda text: F.struct(F.lit(kind).alias("part"), F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256).alias("digest"))
+    def by_paragraph(paragraphs: Column) -> Column:
+        return F.concat(F.array(part("text")(F.array_join(paragraphs, " "))), F.transform(paragraphs, part("paragraph")))
 
-    return F.array_distinct(F.concat(
-        F.array(part("text")(form)), F.transform(F.split(form, r"\n[ \n]*\n"), part("paragraph")), F.transform(F.split(form, r"\n"), part("line"))))
+    whole = bound(F.transform(F.split(form, blank), lambda p: F.substring_index(p, _MARK, 1)), by_paragraph)
+    return F.array_distinct(F.concat(bound(F.regexp_replace(form, f"{_MARK}.*", ""), by_line), F.when(F.contains(form, F.lit(_MARK)), whole).otherwise(F.array().cast("array<struct<part:string,digest:string>>"))))
 
 
 def _gnu_headers() -> list[tuple[str, list[str]]]:
@@ -148,10 +170,11 @@ def licence_lookup(documents: DataFrame, licences: DataFrame) -> DataFrame:
     Null texts and texts without letters or digits match nothing.  When several licences
     share a text, the first identifier counts.  Rows that share an id share their finds; rows without an id have none.
     """
+    empty = F.sha2(F.lit(""), 256)
     known = (
-        licences.where(F.trim(F.regexp_replace(canonical(F.col("text")), r"\s+", " ")) != "")
-        .select("licence", F.sha2(F.trim(F.regexp_replace(canonical(F.col("text")), r"\s+", " ")), 256).alias("digest"))
-        .groupBy("digest").agg(F.min("licence").alias("known"))
+        licences.select("licence", F.explode(bound(canonical(F.col("text")), _digests)).alias("found"))
+        .where((F.col("found.part") == "text") & (F.col("found.digest") != empty))
+        .groupBy("found.digest").agg(F.min("licence").alias("known"))
     )
     finds = (
         documents.select("doc_id", F.explode(bound(canonical(F.col("text")), _digests)).alias("found"))

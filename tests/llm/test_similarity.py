@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from itertools import combinations
 from pathlib import Path
 
@@ -164,3 +165,18 @@ def test_full_licences_and_file_headers_are_known(spark):
 
 def known_text(spark, start: str) -> str:
     return next(r["text"] for r in known_licences(spark).collect() if r["text"].startswith(start))
+
+
+def test_full_licences_are_found_at_any_line_width(spark):
+    folder = Path(licence_lookup_module.__file__).parent / "licences"
+    rows, names = [], []
+    for path in sorted(folder.glob("*.txt")):
+        paragraphs = re.split(r"\n[ \t]*\n", path.read_text(encoding="utf-8"))
+        for width in (40, 72, 100, 100_000):
+            rows.append((len(rows), "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)))
+            names.append(path.stem.partition("_")[0])
+    rows.append((len(rows), "Copyright 2020 Someone\nReleased under the MIT License."))
+    found = {r["doc_id"]: r for r in licence_lookup(spark.createDataFrame(rows, "doc_id long, text string"), known_licences(spark)).collect()}
+    assert [(k, found[k]["licence"]) for k in range(len(names)) if found[k]["licence"] != names[k]] == []
+    assert found[len(names)]["notices"] == ["MIT"]
+    assert licence_lookup(spark.createDataFrame(rows[:1], "doc_id long, text string").limit(0), known_licences(spark)).count() == 0
