@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ ENDINGS = CLASSES * CLASSES - FREQUENT
 ROUNDS = 3
 SMOOTHING = 0.1
 CHUNK_BYTES = 8 << 20
-BUCKET_WORDS = 4_000_000
+BUCKET_WORDS = 1_000_000
 TASK_TOKENS = 50_000_000
 _ROW_BITS = 16
 _SLICES = 64
@@ -180,6 +181,18 @@ class Chunk:
             yield place, [k * _ODD[0] for k in keys], groups.take(self.tokens.take(place))
 
 
+@contextmanager
+def _one_chunk_a_batch(spark: SparkSession) -> Iterator[None]:
+    """Hand chunks to Python one by one: a task then holds one of them, however many it reads."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack rows (``row``, ``text``, ``learns``) into chunks of about ``CHUNK_BYTES`` bytes of text, each with a sorted dictionary of word hashes."""
     number = TaskContext.get().partitionId() << 32
@@ -352,16 +365,18 @@ def language_model_scores(documents: DataFrame, text: str, learns: Column) -> tu
     layout = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(T.StructType(others))), *(T.StructField(c, T.BinaryType()) for c in binary)])
     row = F.struct(*(f"`{f.name}`" for f in others))
     chunks = stored(documents.select(row.alias("row"), F.col(text).alias("text"), learns.alias("learns")).mapInArrow(_coded, layout), "coded-texts")
+    spark = documents.sparkSession
     words = chunks.agg(F.sum(F.octet_length("words")) / 8).first()[0] or 0
-    buckets = max(2 * documents.sparkSession.sparkContext.defaultParallelism, int(words // BUCKET_WORDS))
-    sliced = chunks.select("chunk", "words", "counts", "endings").mapInArrow(_slices(buckets), "bucket int, chunk long, words binary, counts binary, endings binary")
-    totals = stored(sliced.groupBy("bucket").applyInArrow(_bucket_totals, _TOTALS), "word-counts")
-    vocabulary = Vocabulary.of(totals)
-    weights = documents.sparkSession.sparkContext.broadcast(train(chunks, vocabulary))
-    by_chunk = totals.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("totals"))
+    buckets = max(2 * spark.sparkContext.defaultParallelism, int(words // BUCKET_WORDS))
     result = T.StructType([*others, *(T.StructField(c, T.LongType() if t == "long" else T.DoubleType()) for c, t in added.items())])
-    ready = chunks.drop("counts").join(by_chunk, "chunk")
-    return ready.mapInArrow(_scored(weights, vocabulary, [f.name for f in others]), result), vocabulary
+    with _one_chunk_a_batch(spark):
+        sliced = chunks.select("chunk", "words", "counts", "endings").mapInArrow(_slices(buckets), "bucket int, chunk long, words binary, counts binary, endings binary")
+        totals = stored(sliced.groupBy("bucket").applyInArrow(_bucket_totals, _TOTALS), "word-counts")
+        vocabulary = Vocabulary.of(totals)
+        weights = spark.sparkContext.broadcast(train(chunks, vocabulary))
+        by_chunk = totals.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("totals"))
+        scored = chunks.drop("counts").join(by_chunk, "chunk").mapInArrow(_scored(weights, vocabulary, [f.name for f in others]), result)
+        return stored(scored, "text-scores"), vocabulary
 
 
 def build_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
