@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import desc, top_row
@@ -37,6 +37,12 @@ def person_links(customers: DataFrame) -> DataFrame:
     )
 
 
+def newest_stated(profiles: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per customer the newest ``value`` that is not null, whatever later profile versions leave out."""
+    stated = profiles.select("customer_id", "updated_at", value.alias(name)).where(F.col("customer_id").isNotNull() & F.col(name).isNotNull())
+    return stated.groupBy("customer_id").agg(F.max_by(name, "updated_at").alias(name))
+
+
 def write_stage(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Write a job's result as the current version of table ``name``, once ``check`` accepts it, and return the stored rows."""

@@ -1,4 +1,4 @@
-"""Which test campaigns beat the standard offers, and how fast offers convert."""
+"""Which test campaigns beat the standard offers, how fast offers convert, and whether they reach customers short of money."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import day_diff, lit_date, month_label, utc_date
-from ..functions.numbers import count_if
+from ..functions.numbers import band, count_if, pct
+from ..sources.tables import LendingData
 from . import stages
 from .common import AS_OF
 from .offers import complete_months
@@ -19,6 +20,9 @@ from .offers import complete_months
 CAMPAIGN = ["source", "campaign_segment", "campaign_category"]
 TEST_SEGMENTS = ["CT", "Weekly"]
 STANDARD_SEGMENT = "BAU"
+# Lower edges of the balance segments after the first, in rupiah.
+BALANCE_EDGES = [100_000, 1_000_000, 5_000_000, 10_000_000]
+BALANCE_SEGMENTS = ["very low", "low", "medium", "high", "very high"]
 
 
 @F.pandas_udf(T.DoubleType())
@@ -72,9 +76,27 @@ def time_to_takeup(current: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return ended.select("product_code", "day", "at_risk", "taken", "expired", share.alias("taken_share_pct"))
 
 
+def takeup_by_financial_stress(detail: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers offered and converted per offer source and segment of the balance at the last month-end before the offer.
+
+    The balance is taken before the offer, so that a paid-out loan cannot lift it.  A customer counts once in each segment they were in.
+    """
+    balances = customers.groupBy("customer_id", F.col("business_date").alias("_day")).agg(F.max("total_balance").alias("_balance"))
+    offers = complete_months(detail).select("source", "customer_id", "flag_disburse", F.last_day(F.add_months("key_date", -1)).alias("_day"))
+    segment = band("_balance", BALANCE_EDGES, BALANCE_SEGMENTS, right_closed=False, null_label="unknown")
+    per_customer = offers.join(balances, ["customer_id", "_day"], "left").groupBy("source", segment.alias("balance_segment"), "customer_id").agg(F.max("flag_disburse").alias("_taken"))
+    return per_customer.groupBy("source", "balance_segment").agg(
+        F.count("customer_id").alias("customers"), count_if(F.col("_taken") == 1).alias("customers_disbursed"),
+    ).withColumn("take_up_rate_pct", pct("customers_disbursed", "customers"))
+
+
 def build_campaign_test_lift(spark: SparkSession, root: str) -> DataFrame:
     return campaign_test_lift(stages.takeup_detail(spark, root))
 
 
 def build_time_to_takeup(spark: SparkSession, root: str) -> DataFrame:
     return time_to_takeup(stages.current_offers(spark, root))
+
+
+def build_takeup_by_financial_stress(spark: SparkSession, root: str) -> DataFrame:
+    return takeup_by_financial_stress(stages.takeup_detail(spark, root), LendingData(spark, root).customers)

@@ -18,7 +18,7 @@ from ..functions.dates import is_month_end, lit_date, month_diff, month_first_da
 from ..functions.numbers import band, count_if, money_sum, pct, safe_ratio
 from ..operators.relational import asc, desc, global_row_number, top_row
 from ..sources.tables import LendingData
-from .common import person_links
+from .common import newest_stated, person_links
 
 REPORT_DATE = dt.date(2025, 12, 31)
 # Exchange rates outside these exclusive bounds are treated as implausible.
@@ -96,18 +96,37 @@ JAVA_PROVINCES = ["DKI JAKARTA", "JAWA BARAT", "JAWA TENGAH", "JAWA TIMUR", "DI
 UNKNOWN_BIRTH_DATE = dt.date(1900, 1, 1)
 
 
-def customer_attributes(customers: DataFrame, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Derived attributes per customer on the latest snapshot: age, generation, tenure and region flags.
+# First four digits of Indonesian mobile numbers by carrier.
+CARRIER_PREFIXES = {
+    "Telkomsel": ["0811", "0812", "0813", "0821", "0822", "0823", "0851", "0852", "0853"],
+    "Indosat": ["0814", "0815", "0816", "0855", "0856", "0857", "0858"],
+    "XL": ["0817", "0818", "0819", "0859", "0877", "0878"],
+    "Axis": ["0831", "0832", "0833", "0838"],
+    "Tri": ["0895", "0896", "0897", "0898", "0899"],
+    "Smartfren": ["0881", "0882", "0883", "0884", "0885", "0886", "0887", "0888", "0889"],
+}
+
+
+def mobile_carrier(phone: Column) -> Column:
+    """Carrier of a mobile number, written with 0, 62 or +62 and any spaces or dashes; ``Other`` for unknown prefixes, null without a number."""
+    prefix = F.substring(F.regexp_replace(F.regexp_replace(phone, r"[^0-9*]", ""), "^62", "0"), 1, 4)
+    carrier = F.when(prefix == "", F.lit(None).cast("string"))
+    for name, prefixes in CARRIER_PREFIXES.items():
+        carrier = carrier.when(prefix.isin(prefixes), F.lit(name))
+    return carrier.when(phone.isNotNull(), F.lit("Other"))
+
+
+def customer_attributes(customers: DataFrame, as_of: dt.date = REPORT_DATE, profiles: DataFrame | None = None) -> DataFrame:
+    """Derived attributes per customer on the latest snapshot: age, generation, tenure, region flags and mobile carrier.
 
     Birth dates that are null or the 1900-01-01 placeholder give no age or
-    generation.  The tables carry no phone number, so no mobile carrier is
-    derived.
+    generation.  The carrier is that of the newest stated phone number, ``Unknown`` without one.
     """
     latest = top_row(customers.where(F.col("business_date") <= lit_date(as_of)).distinct(), ["customer_id"],
                      [desc("business_date")])
     dob = F.when(F.col("date_of_birth") != lit_date(UNKNOWN_BIRTH_DATE), F.col("date_of_birth"))
     prov = province_norm()
-    return latest.select(
+    attributes = latest.select(
         "customer_id", "customer_source", "id_number",
         year_diff(lit_date(as_of), dob).alias("age"),
         band(F.year(dob), GENERATION_EDGES, GENERATION_LABELS, right_closed=True, null_label="Unknown").alias("generation"),
@@ -117,6 +136,10 @@ def customer_attributes(customers: DataFrame, as_of: dt.date = REPORT_DATE) -> D
         prov.isin(*JAVA_PROVINCES).alias("is_java"),
         (prov == "UNKNOWN").alias("is_region_unknown"),
     )
+    if profiles is None:
+        return attributes.withColumn("mobile_carrier", F.lit("Unknown"))
+    carriers = newest_stated(profiles.where(F.col("updated_at") < lit_date(as_of + dt.timedelta(days=1))), mobile_carrier(F.col("phone_number")), "mobile_carrier")
+    return attributes.join(carriers, "customer_id", "left").withColumn("mobile_carrier", F.coalesce("mobile_carrier", F.lit("Unknown")))
 
 
 def identity_crosswalk(customers: DataFrame) -> DataFrame:
@@ -378,7 +401,8 @@ def build_persons_by_system_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
-    return customer_attributes(LendingData(spark, root).customers)
+    data = LendingData(spark, root)
+    return customer_attributes(data.customers, profiles=data.profiles)
 
 
 def build_identity_crosswalk(spark: SparkSession, root: str) -> DataFrame:

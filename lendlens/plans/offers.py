@@ -37,7 +37,7 @@ from ..operators.relational import asc, desc, first_non_null_by, top_row, top_ti
 from ..sources.store import StageStore
 from ..sources.tables import LendingData
 from . import stages
-from .common import AS_OF, REPORT_START, current_vintage, person_links, write_stage
+from .common import AS_OF, REPORT_START, current_vintage, newest_stated, person_links, write_stage
 
 SNAPSHOT_COLUMNS = [
     "business_date",
@@ -775,16 +775,25 @@ REGULATORY_CAP = 50_000_000.0
 
 
 def offer_limit(lists: DataFrame, customers: DataFrame, multipliers: dict[str, float] | None = None,
-                caps: dict[str, float] | None = None, regulatory_cap: float = REGULATORY_CAP) -> DataFrame:
+                caps: dict[str, float] | None = None, regulatory_cap: float = REGULATORY_CAP,
+                profiles: DataFrame | None = None) -> DataFrame:
     """Offer limit per uploaded, passed list row: least of income x risk multiplier, product cap and regulatory cap.
 
-    The tables carry no income; the person's mean month-end balance over all
-    snapshots stands in for monthly income.  Rows without a risk group or
+    Income is the newest positive monthly income in ``profiles``.  For customers who state none, their mean
+    month-end balance stands in, and ``income_source`` says so.  Rows without a risk group or
     income get a null limit.
     """
     multipliers = multipliers or RISK_MULTIPLIERS
     caps = caps or PRODUCT_CAPS
-    income = customers.distinct().groupBy("customer_id").agg(F.avg(F.col("total_balance").cast("double")).alias("income_proxy"))
+    income = customers.distinct().groupBy("customer_id").agg(F.avg(F.col("total_balance").cast("double")).alias("_balance"))
+    if profiles is None:
+        income = income.withColumn("_stated", F.lit(None).cast("double"))
+    else:
+        stated = newest_stated(profiles, F.when(F.col("monthly_income") > 0, F.col("monthly_income").cast("double")), "_stated")
+        income = income.join(stated, ["customer_id"], "full")
+    income = income.select(
+        "customer_id", F.coalesce("_stated", "_balance").alias("income"),
+        F.when(F.col("_stated").isNotNull(), F.lit("stated")).when(F.col("_balance").isNotNull(), F.lit("mean balance")).alias("income_source"))
     rows = lists.where((F.col("waterfall_failure_step").startswith("99.")) & (F.col("flag_offer_upload") == "Yes")).select(
         "business_date", "customer_id", "list_name", "product_code", "risk_group"
     ).distinct()
@@ -795,7 +804,7 @@ def offer_limit(lists: DataFrame, customers: DataFrame, multipliers: dict[str, f
     for p, c in caps.items():
         cap = F.when(F.col("product_code") == p, F.lit(c)).otherwise(cap)
     out = rows.join(income, ["customer_id"], "left").withColumn("risk_multiplier", mult).withColumn("product_cap", cap)
-    raw = F.col("income_proxy") * F.col("risk_multiplier")
+    raw = F.col("income") * F.col("risk_multiplier")
     limit = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(0.0)), F.coalesce("product_cap", F.lit(regulatory_cap)),
                                             F.lit(regulatory_cap)))
     return out.withColumn("regulatory_cap", F.lit(regulatory_cap)).withColumn("offer_limit", limit)
@@ -922,7 +931,7 @@ def build_underwriting_waterfall(spark: SparkSession, root: str) -> DataFrame:
 
 def build_offer_limit(spark: SparkSession, root: str) -> DataFrame:
     d = LendingData(spark, root)
-    return offer_limit(d.lists, d.customers)
+    return offer_limit(d.lists, d.customers, profiles=d.profiles)
 
 
 def build_offer_history_features(spark: SparkSession, root: str) -> DataFrame:

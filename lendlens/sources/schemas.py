@@ -197,9 +197,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("non_idr_transaction_amount", MONEY),
         ("exchange_rate", MONEY),
     ),
+    "customer_profiles": _schema(
+        ("customer_id", T.StringType()),
+        ("updated_at", T.TimestampType()),
+        ("phone_number", T.StringType()),
+        ("monthly_income", MONEY),
+    ),
 }
 
-LENDING_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables of the bank's own systems, which the data-quality reports cover; profiles are what customers state themselves.
+LENDING_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "customer_profiles")
 
 # Model feature columns carried by every score shard.
 FEATURE_COLUMNS: tuple[str, ...] = tuple(

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class LendingData:
-    """Lazy handles on the twelve lending tables of a data folder."""
+    """Lazy handles on the lending tables of a data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
@@ -82,6 +82,10 @@ class LendingData:
     def balances(self) -> DataFrame:
         return self.table("account_balances")
 
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self.table("customer_profiles")
+
     @cached_property
     def transactions(self) -> DataFrame:
         return self.table("bank_transactions")

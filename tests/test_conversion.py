@@ -9,6 +9,7 @@ import pytest
 
 from lendlens.plans import conversion, stages
 from lendlens.plans.offers import complete_months
+from lendlens.sources.tables import LendingData
 
 
 def test_lift_equals_a_plain_loop(spark, large):
@@ -46,3 +47,18 @@ def test_time_to_takeup_treats_open_offers_fairly(spark):
     assert got["b"] == [(0, 4, 1, 0, pytest.approx(25)), (2, 3, 1, 1, pytest.approx(50)), (4, 1, 0, 1, pytest.approx(50))]
     assert None not in got
     assert conversion.time_to_takeup(offers.limit(0)).count() == 0
+
+
+def test_takeup_by_stress_equals_a_plain_loop(spark, sf001):
+    data = LendingData(spark, sf001)
+    balances = {(r["customer_id"], r["business_date"]): r["total_balance"] for r in data.customers.select("customer_id", "business_date", "total_balance").collect()}
+    groups = defaultdict(set)
+    for r in complete_months(stages.takeup_detail(spark, sf001)).collect():
+        balance = balances.get((r["customer_id"], r["key_date"].replace(day=1) - dt.timedelta(days=1)))
+        edges = [(100_000, "very low"), (1_000_000, "low"), (5_000_000, "medium"), (10_000_000, "high"), (math.inf, "very high")]
+        segment = "unknown" if balance is None else next(name for edge, name in edges if balance < edge)
+        groups[r["source"], segment].add((r["customer_id"], r["flag_disburse"]))
+    found = {(r["source"], r["balance_segment"]): tuple(r)[2:] for r in conversion.build_takeup_by_financial_stress(spark, sf001).collect()}
+    assert len({segment for _, segment in groups}) > 2
+    expected = {key: (len({c for c, _ in rows}), len({c for c, taken in rows if taken == 1})) for key, rows in groups.items()}
+    assert found == {key: (n, taken, pytest.approx(100 * taken / n)) for key, (n, taken) in expected.items()}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lendlens.functions.text import format_amount, sort_label
+from lendlens.operators import ranking
 from lendlens.operators.scans import not_in, scan_latest_snapshot, scan_month_ends, stack_shards
 
 D = dt.date
@@ -38,3 +41,13 @@ def test_sort_label_and_format_amount(spark):
     assert got == ["1.new", "2.carry over", "3.other", None]
     amt = spark.createDataFrame([(5_000_000.0,)], "a double").select(format_amount("a").alias("t")).first().t
     assert amt == "Rp 5,000,000"
+
+
+def test_extreme_values_leave_the_value_ranges_even(spark):
+    values = spark.range(20_000).selectExpr("id % 2 AS g", "CAST(id AS DOUBLE) AS x").union(spark.createDataFrame([(0, 1e300), (1, -1e300)], "g long, x double"))
+    ranged = ranking.value_ranges(values, ["g"], "x", 64).cache()
+    assert ranged.groupBy("g", "_rng").count().agg({"count": "max"}).first()[0] < 3 * 10_000 / 64
+    rows = sorted((r.g, r.x, r._rng) for r in ranged.collect())
+    assert all(a[2] <= b[2] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+    totals = ranking.cumulative_counts(values, ["g"], "x", {"n": F.lit(1)}, 64).orderBy("g", "x").collect()
+    assert [r.cum_n for r in totals] == [*range(1, 10_002)] * 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens.operators.ranking import auc_ks
 from lendlens.plans import customers, models, offers, scores, stages
+from lendlens.plans.common import newest_stated
 from lendlens.sources.tables import LendingData
 
 
@@ -69,7 +70,7 @@ def test_offer_limit_is_the_least_of_its_caps(spark, sf001):
     rows = offers.build_offer_limit(spark, sf001).where(F.col("offer_limit").isNotNull()).collect()
     assert rows
     for r in rows:
-        raw = max(r.income_proxy * r.risk_multiplier, 0.0)
+        raw = max(r.income * r.risk_multiplier, 0.0)
         assert abs(r.offer_limit - min(raw, r.product_cap, r.regulatory_cap)) < 1e-6
 
 
@@ -77,3 +78,17 @@ def test_customer_attributes_one_row_per_customer(spark, sf001):
     attrs = customers.build_customer_attributes(spark, sf001)
     assert attrs.count() == attrs.select("customer_id").distinct().count()
     assert attrs.where("age IS NOT NULL AND generation = 'Unknown'").count() == 0
+    assert attrs.select("mobile_carrier").distinct().count() > 5
+
+
+def test_carrier_comes_from_the_prefix_however_the_number_is_written(spark):
+    # Numbers made up for this test.
+    numbers = {"0812****1234": "Telkomsel", "62 857-0000": "Indosat", "+62819****1": "XL", "0800123": "Other", "0895": "Tri", " - ": None, "": None, None: None}
+    rows = spark.createDataFrame([(n,) for n in numbers], "phone string").withColumn("carrier", customers.mobile_carrier(F.col("phone"))).collect()
+    assert {r.phone: r.carrier for r in rows} == numbers
+
+
+def test_newest_stated_value_skips_versions_without_one(spark):
+    rows = [("a", 1, 5.0), ("a", 2, 7.0), ("a", 2, 7.0), ("a", 3, None), ("b", 1, None), (None, 1, 1.0)]
+    profiles = spark.createDataFrame(rows, "customer_id string, updated_at long, income double")
+    assert [tuple(r) for r in newest_stated(profiles, F.col("income"), "income").collect()] == [("a", 7.0)]
