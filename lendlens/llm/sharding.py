@@ -5,11 +5,14 @@ sort key, and records are partitioned at them.  Ranges that turn out overfull ar
 subdivided by a sample of their own.  With the exact size of each range known,
 every range finds the shards of its own records without seeing the others.
 
-Records of one group get neighbouring keys.  A group stays in one shard unless it takes more than ``SPLIT_SHARE`` of one.
+Records of one group get neighbouring keys.  Large groups are dealt to shards first, largest first, and the ranges then fill
+what is left of each shard.  A group is split only if it does not fit into one shard.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +23,7 @@ from lendlens.llm.shared import stored, table
 
 SHARDS = 24
 RANGE_BYTES = 1 << 30
-SPLIT_SHARE = 0.05
+LARGE_SHARE = 0.05
 _SAMPLES_A_RANGE = 32
 _MEMBER_BITS = 24
 
@@ -42,14 +45,29 @@ def quantiles(keys: np.ndarray, weights: np.ndarray, parts: int) -> np.ndarray:
     return np.unique(np.where(hot, cuts, cuts >> _MEMBER_BITS << _MEMBER_BITS))
 
 
-def _range_of(splitters: np.ndarray) -> Column:
-    """The range of ``_key`` between the splitters."""
+def _range_of(splitters: np.ndarray, column: str = "_key") -> Column:
+    """The range of ``column`` between the splitters."""
 
     @F.pandas_udf("int")
     def find(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters, keys.to_numpy(), "right").astype(np.int32))
 
-    return find("_key")
+    return find(column)
+
+
+def deal(groups: Mapping[int, int], total: int, shards: int) -> tuple[dict[int, int], np.ndarray]:
+    """The shard of each large group (given with its size), and how much all other records fill up to and including each shard.
+
+    The largest group goes first, always to the emptiest shard.  The rest levels the shards as far as it can.
+    """
+    loads, places = np.zeros(shards), {}
+    for group, size in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
+        places[group] = int(np.argmin(loads))
+        loads[places[group]] += size
+    rest, ascending = total - loads.sum(), np.sort(loads)
+    levels = (rest + np.cumsum(ascending)) / np.arange(1, shards + 1)
+    level = levels[np.flatnonzero(levels >= ascending)[-1]]
+    return places, np.cumsum(np.maximum(level - loads, 0))
 
 
 def splitters(records: DataFrame, total: int, parts: int) -> tuple[np.ndarray, dict[int, int]]:
@@ -78,31 +96,42 @@ def shard(documents: DataFrame, size: Column, group: Column, member: Column, sha
 
     ``size`` is the weight of a row (positive), ``group`` what should stay together, ``member`` what tells the rows of a group apart.  All
     columns stay, except that columns named ``shard`` or ``slot`` are replaced.  Shard sizes differ by about the largest row and
-    ``SPLIT_SHARE`` of a shard.  Rows that are equal throughout may swap places.  An empty table gives an empty result.
+    ``LARGE_SHARE`` of a shard, unless whole groups leave no such division.  Rows that are equal throughout may swap places.  An empty table gives an empty result.
     """
     kept = [c for c in documents.columns if c.lower() not in ("shard", "slot")]
     keyed = documents.withColumns({"_size": size.cast("long"), "_key": sort_key(group, member)}).select(*kept, "_size", "_key")
     records = stored(keyed.select("_size", "_key"), "keys")
     total = records.agg(F.sum("_size")).first()[0] or 0
     cuts, loads = splitters(records, total, max(8 * shards, -(-total // range_bytes)))
+
+    # At most ``shards / LARGE_SHARE`` groups can be this large.
+    of_group = F.shiftright("_key", _MEMBER_BITS).alias("_group")
+    large = records.groupBy(of_group, _range_of(cuts).alias("_range")).agg(F.sum("_size").alias("_part")).groupBy("_group").agg(
+        F.sum("_part").alias("_bytes"), F.collect_list(F.struct("_range", "_part")).alias("parts"),
+    ).where((F.col("_bytes") > total / shards * LARGE_SHARE) & (F.col("_bytes") <= total / shards)).collect()
+    for found in large:
+        for part in found["parts"]:
+            loads[part["_range"]] -= part["_part"]
+    places, filled = deal({r["_group"]: r["_bytes"] for r in large}, total, shards)
     starts, before = [], 0
     for at in sorted(loads):
         starts.append((at, before))
         before += loads[at]
-    starts = documents.sparkSession.createDataFrame(starts, "_range int, _before long")
-
-    whole = total / shards * SPLIT_SHARE
+    spark = documents.sparkSession
+    starts = spark.createDataFrame(starts, "_range int, _before long")
+    own = F.broadcast(spark.createDataFrame(list(places.items()), "_group long, _own int"))
 
     def placed(rows: DataFrame) -> DataFrame:
         inside = W.partitionBy("_range").orderBy("_key", "_size")
         group_ = W.partitionBy("_range", "_group")
         return (
-            rows.withColumns({"_range": _range_of(cuts), "_group": F.shiftright("_key", _MEMBER_BITS)})
-            .withColumn("_until", F.sum("_size").over(inside.rowsBetween(W.unboundedPreceding, 0)))
-            .withColumns({"_end": F.max("_until").over(group_), "_bytes": F.sum("_size").over(group_)})
+            rows.withColumns({"_range": _range_of(cuts), "_group": of_group}).join(own, "_group", "left")
+            .withColumn("_fills", F.when(F.col("_own").isNull(), F.col("_size")).otherwise(0))
+            .withColumn("_until", F.sum("_fills").over(inside.rowsBetween(W.unboundedPreceding, 0)))
+            .withColumns({"_end": F.max("_until").over(group_), "_bytes": F.sum("_fills").over(group_)})
             .join(starts, "_range")
-            .withColumn("_middle", F.col("_before") + F.when(F.col("_bytes") <= whole, F.col("_end") - F.col("_bytes") / 2).otherwise(F.col("_until") - F.col("_size") / 2))
-            .withColumn("shard", F.least(F.floor(F.col("_middle") * shards / max(1, total)), F.lit(shards - 1)).cast("int"))
+            .withColumn("_middle", F.col("_before") + F.when(F.col("_bytes") <= total / shards * LARGE_SHARE, F.col("_end") - F.col("_bytes") / 2).otherwise(F.col("_until") - F.col("_size") / 2))
+            .withColumn("shard", F.coalesce("_own", F.least(_range_of(filled, "_middle"), F.lit(shards - 1))))
         )
 
     counts = placed(records).groupBy("shard", "_range").agg(F.count("*").alias("_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlens.llm import quality, toxicity
 from lendlens.llm.curriculum import area, build_curriculum, curriculum, ramped, targets, word_count
 from lendlens.llm.main_text import main_text, page_lines, shared_lines
-from lendlens.llm.sharding import shard
+from lendlens.llm.sharding import deal, shard
 from lendlens.llm.shared import table
 from lendlens.llm.warc import page_records, register
 
@@ -65,6 +65,26 @@ def test_shards_are_even_gapless_and_keep_groups(spark):
     assert found[found["group"] == "hot"]["shard"].nunique() >= 4
 
 
+def test_a_group_that_fits_into_a_shard_is_never_split(spark):
+    # A shard holds about 1,000; the groups take up to all of one.
+    groups = {"a": 950, "b": 600, "c": 550, "d": 300, "e": 60}
+    rows = [(k, g) for g, n in groups.items() for k in range(n)] + [(k, f"single{k}") for k in range(5540)]
+    found = shard(spark.createDataFrame(rows, "id long, group string"), F.lit(1), F.col("group"), F.col("id"), shards=8).toPandas()
+    assert len(found) == len(rows)
+    assert (found.groupby("group")["shard"].nunique() == 1).all()
+    sizes = found.groupby("shard").size()
+    assert len(sizes) == 8 and abs(sizes - 1000).max() <= 5
+    assert all(sorted(own) == list(range(len(own))) for _, own in found.groupby("shard")["slot"])
+
+
+def test_dealing_levels_the_shards():
+    places, filled = deal({7: 90, 8: 60, 9: 50}, 300, 3)
+    assert places == {7: 0, 8: 1, 9: 2}
+    assert filled.tolist() == pytest.approx([10, 50, 100])
+    places, filled = deal({1: 10, 2: 10, 3: 10, 4: 10}, 41, 3)
+    assert sorted(places.values()) == [0, 0, 1, 2] and filled.tolist() == pytest.approx([0, 0.5, 1])
+
+
 def test_shards_of_few_equal_or_no_rows(spark):
     same = spark.createDataFrame([(1, "x")] * 5, "id long, shard string")
     found = shard(same, F.lit(1), F.col("shard"), F.col("id"), shards=3).toPandas()
