@@ -66,36 +66,65 @@ class _WordLists:
         return (words.as_py() for words in self.column)
 
 
-def occurrences(toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Terms that several toxic texts hold, the text and term of every occurrence, and which texts are known to be toxic."""
+def common_terms(toxic: Iterable[Collection[str]]) -> list[str]:
+    """Terms that several toxic texts hold."""
     seen = Counter(t for words in toxic for t in terms(words))
-    names = sorted(t for t, count in seen.items() if count >= _LEAST_TEXTS)
+    return sorted(t for t, count in seen.items() if count >= _LEAST_TEXTS)
+
+
+def corpus_counts(documents: DataFrame, names: list[str]) -> tuple[np.ndarray, int]:
+    """In how many of all documents each term occurs, and the number of documents.
+
+    Each task counts its own documents, so the driver receives at most one row per term.
+    """
+    place = {t: k for k, t in enumerate(names)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(place) + 1, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                for t in terms(set(_WORD.findall((text.as_py() or "").lower()))) & place.keys():
+                    counts[place[t]] += 1
+            counts[-1] += batch.num_rows
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["term", "texts"])
+
+    found = documents.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toPandas()
+    counts = np.zeros(len(names) + 1, dtype=np.int64)
+    counts[found["term"].to_numpy(dtype=np.int64)] = found["texts"]
+    return counts[:-1], int(counts[-1])
+
+
+def occurrences(names: list[str], toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and term of every occurrence, and which texts are known to be toxic."""
     place, known = {t: k for k, t in enumerate(names)}, []
     rows = []
     for group, is_toxic in ((toxic, True), (unlabelled, False)):
         for words in group:
             rows.append(np.array([place[t] for t in terms(words) & place.keys()], dtype=np.int32))
             known.append(is_toxic)
-    return names, np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.empty(0, dtype=np.int32), *rows]), np.array(known, dtype=bool)
+    return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([np.empty(0, dtype=np.int32), *rows]), np.array(known, dtype=bool)
 
 
-def telling_terms(row: np.ndarray, column: np.ndarray, known: np.ndarray, size: int, evidence: float = _EVIDENCE) -> tuple[list[int], float]:
+def telling_terms(row: np.ndarray, column: np.ndarray, known: np.ndarray, size: int, corpus: tuple[np.ndarray, int], evidence: float = _EVIDENCE) -> tuple[list[int], float]:
     """Terms that explain why texts are toxic, and the toxic share of the unlabelled texts.
 
     Terms of toxic text only are as much rarer elsewhere as toxic texts are; that ratio, taken over the most telling terms, is the share.  Terms are
     picked by a likelihood-ratio test, and texts that hold a picked term are set aside before the next pick, so words that merely
     stand beside a telling one are left out.  No term may be much more frequent in unlabelled text than toxic text explains.
+    Both the share and that limit rest on ``corpus``, the counts over all documents.
     """
     open_ = np.ones(len(known), dtype=bool)
     picked, prior, allowed = [], 0.0, None
     while size and (open_ & known).any() and (open_ & ~known).any():
         n, m = (open_ & known).sum(), (open_ & ~known).sum()
         a, b = (np.bincount(column[(open_ & group)[row]], minlength=size).astype(float) for group in (known, ~known))
-        gain = np.where(a / n > b / m, 2 * (_gain(a, n, (a + b) / (n + m)) + _gain(b, m, (a + b) / (n + m))), 0)
         if allowed is None:
-            best = np.argsort(-gain, kind="stable")[:50]
-            prior = float(np.quantile(b[best] / m / np.maximum(a[best] / n, 1e-9), 0.25))
-            allowed = b / m <= 1.5 * prior * a / n + 2 / m
+            held, texts = corpus
+            best = np.argsort(-_likelihood_ratio(a, n, held, texts), kind="stable")[:50]
+            prior = float(np.quantile(held[best] / texts / np.maximum(a[best] / n, 1e-9), 0.25))
+            allowed = held / texts <= 1.5 * prior * a / n + 2 / texts
+        gain = _likelihood_ratio(a, n, b, m)
         term = int(np.argmax(np.where(allowed, gain, 0)))
         if not allowed[term] or gain[term] < evidence:
             break
@@ -104,19 +133,26 @@ def telling_terms(row: np.ndarray, column: np.ndarray, known: np.ndarray, size:
     return picked, min(max(prior, 1e-3), 0.5)
 
 
+def _likelihood_ratio(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
+    """Likelihood ratio for terms that are more frequent in ``n`` toxic texts (``a``) than in ``m`` others (``b``)."""
+    rate = (a + b) / (n + m)
+    return np.where(a / n > b / m, 2 * (_gain(a, n, rate) + _gain(b, m, rate)), 0)
+
+
 def _gain(count: np.ndarray, size: int, rate: np.ndarray) -> np.ndarray:
     """Log-likelihood gained by giving a group of ``size`` texts a rate of its own."""
     with np.errstate(divide="ignore", invalid="ignore"):
         return np.where(count > 0, count * np.log(count / (size * rate)), 0) + np.where(count < size, (size - count) * np.log((size - count) / (size * (1 - rate))), 0)
 
 
-def fit(toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]], steps: int = 300, rate: float = 0.1, decay: float = 1e-5) -> ToxicityModel:
+def fit(names: list[str], corpus: tuple[np.ndarray, int], toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]], steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk of the sigmoid loss by gradient steps (Adam) over all data.
 
-    Each text is given by its distinct words.  The score of a text without known terms stays fixed.
+    Each text is given by its distinct words, ``corpus`` has the counts of the terms ``names`` over all documents.  The score of a text without known terms stays fixed.
+    ``decay`` is relative to the class prior, as the loss on toxic text is.
     """
-    names, row, column, known = occurrences(toxic, unlabelled)
-    picked, prior = telling_terms(row, column, known, len(names))
+    row, column, known = occurrences(names, toxic, unlabelled)
+    picked, prior = telling_terms(row, column, known, len(names), corpus)
     if not picked:
         return ToxicityModel({}, _BIAS)
     place = np.zeros(len(names), dtype=np.int64)
@@ -131,7 +167,7 @@ def fit(toxic: Iterable[Collection[str]], unlabelled: Iterable[Collection[str]],
         clean_risk = p[~known].mean() - prior * p[known].mean()
         clean_slope = np.where(known, -prior / n, 1 / m)
         slope = p * (1 - p) * ((clean_slope if clean_risk > 0 else 0) - np.where(known, prior / n, 0))
-        gradient = np.bincount(column, slope[row], len(weights)) + decay * weights
+        gradient = np.bincount(column, slope[row], len(weights)) + decay * prior * weights
         gradient[0] = 0
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -147,7 +183,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(documents: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED) -> ToxicityModel:
     """Fit a model to ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    The fit uses at most ``most_toxic`` confirmed toxic texts and ``most_unlabelled`` texts drawn from all documents, picked by a hash of the id.  Without
+    The weights are fitted to at most ``most_toxic`` confirmed toxic texts and ``most_unlabelled`` texts drawn from all documents, picked by a hash of the id.
+    The class prior and the terms that may enter the model come from counts over all documents.  Without
     toxic texts, or without terms that set them apart, every text gets the same low score.
     """
     order = F.xxhash64("doc_id", F.lit("sample"))
@@ -158,7 +195,9 @@ def train(documents: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC,
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
     found = texts.mapInArrow(_word_sets, "toxic boolean, words array<string>").toArrow().sort_by("toxic")
     is_toxic = found.column("toxic")
-    return fit(*(_WordLists(found.filter(mask).column("words")) for mask in (is_toxic, pc.invert(is_toxic))))
+    confirmed, others = (_WordLists(found.filter(mask).column("words")) for mask in (is_toxic, pc.invert(is_toxic)))
+    names = common_terms(confirmed)
+    return fit(names, corpus_counts(documents, names), confirmed, others) if names else ToxicityModel({}, _BIAS)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

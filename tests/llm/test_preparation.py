@@ -189,10 +189,27 @@ def test_toxicity_of_held_out_documents(spark, large):
 
 def test_toxicity_risk_is_bounded_and_empty_texts_score_low():
     toxic, clean = [{"bad", f"x{k}"} for k in range(40)], [{f"y{k}"} for k in range(360)] + [{"bad", f"z{k}"} for k in range(40)]
-    model = toxicity.fit(toxic, clean)
+    names = toxicity.common_terms(toxic)
+    assert "bad " in names and "x1 " not in names
+    model = toxicity.fit(names, (np.full(len(names), 40), 400), toxic, clean)
     low, high, none = model.scores(["fine", "BAD news", None])
     assert low < 0.2 and none == low and high > 0.8
-    assert toxicity.fit([], []).scores(["x"])[0] < 0.2
+    assert toxicity.fit([], (np.empty(0), 0), [], []).scores(["x"])[0] < 0.2
+
+
+def test_toxicity_counts_terms_over_all_documents(spark):
+    texts = ["Bad bad word", "badly", None, "", "a word"] * 30
+    documents = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    counts, total = toxicity.corpus_counts(documents, ["bad ", "badl", "none ", "word "])
+    assert counts.tolist() == [30, 30, 0, 60] and total == 150
+    assert toxicity.corpus_counts(documents.limit(0), ["bad "])[1] == 0
+
+
+def test_toxicity_without_confirmed_texts_or_documents(spark):
+    documents = spark.createDataFrame([(1, "x"), (2, None), (None, "y")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
+    for rows in (documents, documents.limit(0)):
+        assert toxicity.train(rows, labels).weights == {}
 
 
 def test_quality_of_held_out_documents(spark, large):
