@@ -263,7 +263,8 @@ def notification_timeline(current: DataFrame, normalized: DataFrame, days_before
         "loan_offer_id", "customer_id", "created_at", "window_end", "agreement_agreed_at",
         (F.col("created_at") - F.make_dt_interval(F.lit(days_before))).alias("_from"),
     )
-    pairs = interval_join(normalized, offers, "customer_id", "event_ts", "_from", None).withColumn("days_from_offer", day_diff(utc_date("event_ts"), utc_date("created_at")))
+    # Open spans reach to the newest message, so months cut them into fewer pieces than weeks.
+    pairs = interval_join(normalized, offers, "customer_id", "event_ts", "_from", None, slice_days=30).withColumn("days_from_offer", day_diff(utc_date("event_ts"), utc_date("created_at")))
     offsets = pairs.groupBy("loan_offer_id").agg(
         F.min("days_from_offer").alias("first_offset"), F.max("days_from_offer").alias("last_offset")
     )

@@ -43,6 +43,16 @@ def test_interval_join_reads_points_once_and_spreads_a_hot_key(spark, sf001):
     assert days.agg(F.max("count")).first()[0] < events.count() / 20
 
 
+def executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cut_spans_are_not_sent_whole_to_every_task(spark, sf0001):
+    data = LendingData(spark, sf0001)
+    timeline = journeys.notification_timeline(journeys.offer_current(data.offers), journeys.notification_normalize(data.messages))
+    assert executed_plan(timeline).count("SortMergeJoin [customer_id") == 2
+
+
 def test_call_features_clean_the_call_log_once(spark, sf001, monkeypatch):
     cleaned = []
     monkeypatch.setattr(collections, "call_detail_clean", lambda calls, clean=collections.call_detail_clean: cleaned.append(1) or clean(calls))
