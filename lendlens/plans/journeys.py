@@ -116,8 +116,7 @@ def journey_stage_events(current: DataFrame, events: DataFrame) -> DataFrame:
     event_cols = ["event_time", "customer_id", "event_name", "session_id", "device_platform", "event_props",
                   "ingested_at"]
     ev = events.select(*event_cols).where(F.col("customer_id").isNotNull())
-    # Repeated events collapse after the window filter, so only in-window events are shuffled for it.
-    joined = interval_join(ev, offers, "customer_id", "event_time", "created_at", "window_end").dropDuplicates(["loan_offer_id", *event_cols])
+    joined = interval_join(ev, offers, "customer_id", "event_time", "created_at", "window_end", once=["loan_offer_id", *event_cols])
     return joined.select("loan_offer_id", "customer_id", "event_time", "event_name", "session_id",
                          stage_name().alias("stage_name"))
 

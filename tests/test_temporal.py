@@ -53,6 +53,26 @@ def test_cut_spans_are_not_sent_whole_to_every_task(spark, sf0001):
     assert executed_plan(timeline).count("SortMergeJoin [customer_id") == 2
 
 
+def journey_rows(spark):
+    """Made-up offers and events: the events repeat, and one lies in the windows of two offers."""
+    day = lambda n: START + dt.timedelta(days=n)
+    offers = spark.createDataFrame(
+        [("o1", "a", day(0), day(40), None), ("o2", "a", day(20), day(60), day(50)), ("o3", "b", day(0), day(9), None)],
+        "loan_offer_id string, customer_id string, created_at timestamp, expires_at timestamp, agreement_agreed_at timestamp")
+    seen = [("a", 5, "s1"), ("a", 30, "s1"), ("a", 30, "s2"), ("b", 10, "s3")]
+    rows = [(day(n), c, "Loan Banner Viewed", s, "ios", [("screen", ("x",))], day(n)) for c, n, s in seen * 3]
+    return offers, spark.createDataFrame(rows, "event_time timestamp, customer_id string, event_name string, session_id string, device_platform string, "
+                                               "event_props array<struct<key:string,value:struct<string_value:string>>>, ingested_at timestamp")
+
+
+def test_journey_events_are_dealt_out_once(spark):
+    staged = journeys.journey_stage_events(*journey_rows(spark))
+    plan = executed_plan(staged)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
+    assert sorted((r["loan_offer_id"], r["session_id"], (r["event_time"] - START).days) for r in staged.collect()) == [
+        ("o1", "s1", 5), ("o1", "s1", 30), ("o1", "s2", 30), ("o2", "s1", 30), ("o2", "s2", 30)]
+
+
 def test_call_features_clean_the_call_log_once(spark, sf001, monkeypatch):
     cleaned = []
     monkeypatch.setattr(collections, "call_detail_clean", lambda calls, clean=collections.call_detail_clean: cleaned.append(1) or clean(calls))
