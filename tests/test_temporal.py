@@ -73,6 +73,13 @@ def test_journey_events_are_dealt_out_once(spark):
         ("o1", "s1", 5), ("o1", "s1", 30), ("o1", "s2", 30), ("o2", "s1", 30), ("o2", "s2", 30)]
 
 
+def test_stage_features_hold_no_cut_windows_in_a_task(spark):
+    offers, events = journey_rows(spark)
+    features = journeys.journey_stage_features(offers, journeys.journey_stage_events(offers, events))
+    assert "SortMergeJoin [customer_id" in executed_plan(features)
+    assert {r["loan_offer_id"]: r["total_entry"] for r in features.collect()} == {"o1": 3, "o2": 2, "o3": 0}
+
+
 def test_call_features_clean_the_call_log_once(spark, sf001, monkeypatch):
     cleaned = []
     monkeypatch.setattr(collections, "call_detail_clean", lambda calls, clean=collections.call_detail_clean: cleaned.append(1) or clean(calls))
