@@ -2,13 +2,13 @@
 
 Closing-balance snapshots arrive one day at a time.  Each micro-batch is
 reduced to one balance per account and day (repeated rows collapse, distinct
-rows of one account and day are summed) and merged into a per-account state that
+rows of one account and day are summed) and stored; stored days are merged into a per-account state that
 keeps each account's newest day.  An account missing from later days keeps its
 last balance.
 
-Accounts are dealt to buckets.  A batch rewrites the buckets it touches, and next to
+Accounts are dealt to buckets.  A merge rewrites the buckets it touches, and next to
 each bucket's state the sums of its customers; the result adds those sums.  State and sums are published together with the
-batch they include, so nothing is lost or counted twice after a stop.
+batches they include, so nothing is lost or counted twice after a stop.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.relational import desc, top_row
 from ..sources.schemas import SCHEMAS
 from .activity import data_batches_only
-from .parts import PartTables
+from .parts import MERGE_AFTER, PartTables
 
 STATE_COLUMNS = ["account_number", "customer_id", "currency_code", "full_date", "balance"]
 
@@ -61,6 +61,11 @@ def combined_sums(sums: DataFrame) -> DataFrame:
         F.sum("current_balance").cast("decimal(38,9)").alias("current_balance"), F.sum("accounts").cast("bigint").alias("accounts"), F.max("last_date").alias("last_date"))
 
 
+def merge_days(tables: PartTables) -> None:
+    """Bring the account state and the customers' sums up to date with every day stored so far."""
+    tables.merge("accounts", newest_balances, {"customers": lambda state: customer_balances(state, "bucket")})
+
+
 def start_balance_stream(spark: SparkSession, source_dir: str, tables: PartTables, checkpoint_dir: str, buckets: int = 8, days_per_batch: int = 1) -> StreamingQuery:
     """Stream the daily balance files under ``source_dir`` (oldest first) into the account state and the customers' sums."""
     stream = (
@@ -70,12 +75,12 @@ def start_balance_stream(spark: SparkSession, source_dir: str, tables: PartTable
     )
     bucket = F.pmod(F.xxhash64("account_number"), F.lit(buckets)).cast("int")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        day = account_day_balances(batch).select(*STATE_COLUMNS, bucket.alias("bucket"))
-        tables.update(batch_id, day, "accounts", newest_balances, {"customers": lambda state: customer_balances(state, "bucket")})
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if tables.add(batch_id, account_day_balances(batch).select(*STATE_COLUMNS, bucket.alias("bucket"))) >= MERGE_AFTER:
+            merge_days(tables)
 
     return (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -91,6 +96,7 @@ def run_balance_stream(spark: SparkSession, source_dir: str, table_dir: str, che
     with data_batches_only(spark):
         query = start_balance_stream(spark, source_dir, tables, checkpoint_dir, buckets)
     query.awaitTermination()
+    merge_days(tables)
     sums = tables.read("customers")
     return combined_sums(sums if sums is not None else current_balance_batch(spark.createDataFrame([], SCHEMAS["account_balances"])))
 

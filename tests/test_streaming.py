@@ -50,6 +50,18 @@ def test_a_new_report_changes_only_its_own_days(spark, tmp_path, reports):
     assert same(run(), expected(calls)) and tables.last_batch() == len(days) - 1
 
 
+@pytest.mark.parametrize("merge_after", [2, 50])
+def test_a_backlog_is_merged_together(spark, tmp_path, reports, monkeypatch, merge_after):
+    calls, days = reports
+    monkeypatch.setattr(activity, "MERGE_AFTER", merge_after)
+    for k, day in enumerate(days[:3]):
+        land(calls, f"{tmp_path}/in", day, k)
+    found = activity.run_call_monitor(spark, f"{tmp_path}/in/*", f"{tmp_path}/tables", f"{tmp_path}/checkpoint", state_partitions=2)
+    assert same(found, expected(calls.where(F.col("business_date").isin(days[:3]))))
+    merges = [name for name in os.listdir(f"{tmp_path}/tables") if os.path.isdir(f"{tmp_path}/tables/{name}/monitor")]
+    assert len(merges) == (2 if merge_after == 2 else 1)
+
+
 def test_a_stop_before_publishing_loses_and_repeats_nothing(spark, tmp_path, reports, monkeypatch):
     calls, days = reports
     for k, day in enumerate(days[:3]):
