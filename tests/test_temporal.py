@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lendlens.operators import temporal
 from lendlens.operators.temporal import interval_join, last_before, running_before
 from lendlens.plans import collections, journeys, stages
 from lendlens.sources.tables import LendingData
@@ -32,6 +33,23 @@ def test_interval_join_finds_the_pairs_of_a_plain_loop(spark, open_end):
     assert sorted((r["p"], r["s"]) for r in found.collect()) == sorted(expected)
 
 
+def test_tasks_of_a_large_interval_join_follow_its_rows(spark, monkeypatch):
+    points = spark.createDataFrame(moments(1, 400), "p long, key string, at timestamp")
+    spans = spark.createDataFrame(moments(2, 60), "s long, key string, start timestamp")
+    pairs = lambda df: sorted((r["p"], r["s"]) for r in df.collect())
+    expected = pairs(interval_join(points, spans, "key", "at", "start", None))
+    monkeypatch.setattr(temporal, "ROWS_PER_TASK", 10, raising=False)
+    found = interval_join(points, spans, "key", "at", "start", None)
+    assert found.rdd.getNumPartitions() > 30
+    assert pairs(found) == expected
+
+
+def test_interval_join_without_points_is_empty(spark):
+    points = spark.createDataFrame([], "p long, key string, at timestamp")
+    spans = spark.createDataFrame(moments(2, 60), "s long, key string, start timestamp")
+    assert interval_join(points, spans, "key", "at", "start", None).count() == 0
+
+
 def test_interval_join_reads_points_once_and_spreads_a_hot_key(spark, sf001):
     data = LendingData(spark, sf001)
     current = journeys.offer_current(data.offers)
